@@ -49,7 +49,12 @@ def share_with_total(sales: DataFrame, key: str) -> DataFrame:
     label as the grand-total row; is_total tells them apart. An empty input
     gives no rows.
     """
-    grouped = group_measures(sales, [key]).withColumn("is_total", F.lit(False))
+    return share_with_total_from_groups(group_measures(sales, [key]), key)
+
+
+def share_with_total_from_groups(groups: DataFrame, key: str) -> DataFrame:
+    """share_with_total over rows already holding the measures per key value."""
+    grouped = groups.withColumn("is_total", F.lit(False))
     totals = grand_totals(grouped)
     total_row = (
         grouped.agg(
@@ -60,7 +65,7 @@ def share_with_total(sales: DataFrame, key: str) -> DataFrame:
         )
         .where(F.col("_groups") > 0)
         .select(
-            F.lit(None).cast(sales.schema[key].dataType).alias(key),
+            F.lit(None).cast(groups.schema[key].dataType).alias(key),
             "revenue",
             "quantity",
             "transactions",
