@@ -2,8 +2,14 @@
 
 Grouping runs with map-side partial aggregation, so a hot key (one product
 holding a third of the lines) is combined inside each task before the shuffle.
-Grand totals are summed from the grouped rows in a scalar subquery that reuses
-the grouping's shuffle; no second pass over the order lines is needed.
+
+Grand totals come from the grouped rows, never from a second pass over the
+order lines. For groups from a dimension attribute (category, state, month)
+the few grouped rows meet in one partition, where a window reads the totals
+and the same partition numbers the report's rows. For a segment whose values
+grow with the data, the totals are instead a scalar subquery over the grouped
+rows that reuses the grouping's shuffle, and no partition ever holds all
+groups.
 """
 
 from __future__ import annotations
@@ -14,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import percent_label
-from tillroll.operators.measures import grand_totals, measure_aggs
+from tillroll.operators.measures import MEASURES, grand_totals, measure_aggs
 
 TOTAL_LABEL = "Total"
+DEFAULT_NAMES = ("rev_percentage", "qty_percentage", "txn_percentage")
 
 
 def group_measures(sales: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -24,72 +31,80 @@ def group_measures(sales: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return sales.groupBy(*keys).agg(*measure_aggs())
 
 
-def with_shares(
-    grouped: DataFrame,
-    totals: Column,
-    names: Sequence[str] = ("rev_percentage", "qty_percentage", "txn_percentage"),
-) -> DataFrame:
-    """Add one percent label per measure after that measure's column."""
-    rev, qty, txn = names
-    return grouped.select(
-        *[c for c in grouped.columns if c not in ("revenue", "quantity", "transactions")],
-        "revenue",
-        percent_label(F.col("revenue"), totals.getField("revenue")).alias(rev),
-        "quantity",
-        percent_label(F.col("quantity"), totals.getField("quantity")).alias(qty),
-        "transactions",
-        percent_label(F.col("transactions"), totals.getField("transactions")).alias(txn),
-    )
+def _with_labels(rows: DataFrame, totals: dict[str, Column], names: Sequence[str]) -> DataFrame:
+    """Add one percent label per measure right after that measure's column."""
+    keys = [c for c in rows.columns if c not in MEASURES]
+    labelled = []
+    for measure, name in zip(MEASURES, names):
+        labelled += [measure, percent_label(F.col(measure), totals[measure]).alias(name)]
+    return rows.select(*keys, *labelled)
+
+
+def _window_totals(rows: DataFrame, only: Column | None = None) -> dict[str, Column]:
+    """Totals over all rows of a small result, read through one window."""
+    whole = Window.partitionBy()
+    if only is None:
+        return {m: F.sum(m).over(whole) for m in MEASURES}
+    return {m: F.max(F.when(only, F.col(m))).over(whole) for m in MEASURES}
+
+
+def _subquery_totals(grouped: DataFrame) -> dict[str, Column]:
+    totals = grand_totals(grouped)
+    return {m: totals.getField(m) for m in MEASURES}
 
 
 def share_with_total(sales: DataFrame, key: str) -> DataFrame:
     """Per-value shares plus a grand-total row flagged by is_total.
 
     The key is shown as text with the null group labelled 'Total', the same
-    label as the grand-total row; is_total tells them apart. An empty input
-    gives no rows.
+    label as the grand-total row; is_total tells them apart. The rollup's
+    own total row supplies the denominators. An empty input gives no rows.
     """
-    return share_with_total_from_groups(group_measures(sales, [key]), key)
+    rolled = sales.rollup(key).agg(
+        *measure_aggs(), (F.grouping(key) == 1).alias("is_total")
+    )
+    return _finish_with_total(rolled, key)
 
 
 def share_with_total_from_groups(groups: DataFrame, key: str) -> DataFrame:
     """share_with_total over rows already holding the measures per key value."""
-    grouped = groups.withColumn("is_total", F.lit(False))
-    totals = grand_totals(grouped)
-    total_row = (
-        grouped.agg(
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("transactions").cast("bigint").alias("transactions"),
-            F.count(F.lit(1)).alias("_groups"),
-        )
-        .where(F.col("_groups") > 0)
-        .select(
+    grand = groups.agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.count(F.lit(1)).alias("_groups"),
+    ).where(F.col("_groups") > 0)
+    rows = groups.select(key, *MEASURES, F.lit(False).alias("is_total")).unionByName(
+        grand.select(
             F.lit(None).cast(groups.schema[key].dataType).alias(key),
-            "revenue",
-            "quantity",
-            "transactions",
+            *MEASURES,
             F.lit(True).alias("is_total"),
         )
     )
-    rows = grouped.unionByName(total_row)
+    return _finish_with_total(rows, key)
+
+
+def _finish_with_total(rows: DataFrame, key: str) -> DataFrame:
+    totals = _window_totals(rows, only=F.col("is_total"))
     labelled = rows.withColumn(key, F.coalesce(F.col(key).cast("string"), F.lit(TOTAL_LABEL)))
-    shared = with_shares(labelled, totals)
-    return shared.select(
-        key,
-        "is_total",
-        *[c for c in shared.columns if c not in (key, "is_total")],
-    )
+    shared = _with_labels(labelled, totals, DEFAULT_NAMES)
+    return shared.select(key, "is_total", *[c for c in shared.columns if c not in (key, "is_total")])
 
 
 def share_without_total(
     sales: DataFrame,
     keys: Sequence[str | Column],
-    names: Sequence[str] = ("rev_percentage", "qty_percentage", "txn_percentage"),
+    names: Sequence[str] = DEFAULT_NAMES,
+    *,
+    bounded: bool = True,
 ) -> DataFrame:
-    """Per-group shares of the grand totals, with no total row."""
+    """Per-group shares of the grand totals, with no total row.
+
+    bounded says the number of groups does not grow with the order lines.
+    """
     grouped = group_measures(sales, keys)
-    return with_shares(grouped, grand_totals(grouped), names)
+    totals = _window_totals(grouped) if bounded else _subquery_totals(grouped)
+    return _with_labels(grouped, totals, names)
 
 
 def share_of_parent(

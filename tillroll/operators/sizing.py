@@ -2,25 +2,41 @@
 
 A broadcast copies the whole side to every executor, so it is only safe for a
 side whose size does not grow with the fact table. ``bounded_broadcast``
-counts the rows first (for a plain Parquet scan the count comes from file
-footers) and hints a broadcast only under the bound. Above it, the join is
-left to Spark's sort-merge join, where adaptive execution splits skewed keys.
+counts the rows first and hints a broadcast only under the bound. Above it,
+the join is left to Spark's sort-merge join, where adaptive execution splits
+skewed keys. The verdict is remembered per application and plan, so a
+dimension read by many reports is counted once.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # About 100 MB for dimension rows of a few hundred bytes.
 DEFAULT_BROADCAST_ROWS = 250_000
 
+_verdicts: dict[tuple[str, int, int], bool] = {}
+_lock = threading.Lock()
+
+
+def fits(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when the side has at most max_rows rows (counted once per plan)."""
+    key = (side.sparkSession.sparkContext.applicationId, side.semanticHash(), max_rows)
+    with _lock:
+        known = _verdicts.get(key)
+    if known is None:
+        known = side.limit(max_rows + 1).count() <= max_rows
+        with _lock:
+            _verdicts[key] = known
+    return known
+
 
 def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The side with a broadcast hint when it has at most max_rows rows."""
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    return F.broadcast(side) if fits(side, max_rows) else side
 
 
 def materialize_bounded(

@@ -8,7 +8,7 @@ broken so the order is stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import in_year, month_name, percent_label
@@ -21,7 +21,6 @@ from tillroll.operators.shares import (
     share_with_total,
     share_without_total,
 )
-from tillroll.operators.measures import grand_totals
 from tillroll.operators.star import sales_rows
 from tillroll.plans.sqltext import SALES_CTE, percent_sql
 from tillroll.sources.tables import star_inputs
@@ -159,19 +158,20 @@ def share_by_month_for_year(spark: SparkSession, base_dir: str, year: int = 2016
             F.coalesce(in_year(F.col("order_date"), year), F.lit(False)).alias("_in_year"),
         ],
     )
-    totals = grand_totals(grouped)
-    report = grouped.where(F.col("_in_year")).select(
+    whole = Window.partitionBy()
+    report = grouped.select(
         "idx",
         "month",
+        "_in_year",
         "revenue",
-        percent_label(F.col("revenue"), totals.getField("revenue")).alias("rev_percentage"),
+        percent_label(F.col("revenue"), F.sum("revenue").over(whole)).alias("rev_percentage"),
         "quantity",
-        percent_label(F.col("quantity"), totals.getField("quantity")).alias("qty_percentage"),
+        percent_label(F.col("quantity"), F.sum("quantity").over(whole)).alias("qty_percentage"),
         "transactions",
-        percent_label(F.col("transactions"), totals.getField("transactions")).alias(
+        percent_label(F.col("transactions"), F.sum("transactions").over(whole)).alias(
             "txn_percentage"
         ),
-    )
+    ).where(F.col("_in_year")).drop("_in_year")
     return add_position(report, [F.col("idx").asc_nulls_first()])
 
 
@@ -187,7 +187,7 @@ def transaction_share_by_category(spark: SparkSession, base_dir: str) -> DataFra
     """Counted order lines per category and their share, highest count first."""
     sales = _sales(spark, base_dir, with_properties=False)
     counts = sales.groupBy("product_category").agg(F.count("order_id").alias("transactions"))
-    total = counts.select(F.sum("transactions")).scalar()
+    total = F.sum("transactions").over(Window.partitionBy())
     report = counts.select(
         "product_category",
         "transactions",
@@ -220,15 +220,15 @@ def segment_percentage_split(
     """
     sales = _sales(spark, base_dir)
     check_segment(sales, segment)
+    bounded = segment_is_bounded(segment)
     report = share_without_total(
         sales,
         [F.coalesce(F.col(segment).cast("string"), F.lit(TOTAL_LABEL)).alias("segment")],
         names=("revenue_percentage", "quantity_percentage", "txn_percentage"),
+        bounded=bounded,
     )
     return add_position(
-        report,
-        [F.col("revenue_percentage").desc(), F.col("segment").asc()],
-        bounded=segment_is_bounded(segment),
+        report, [F.col("revenue_percentage").desc(), F.col("segment").asc()], bounded=bounded
     )
 
 
