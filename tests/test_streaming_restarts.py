@@ -74,7 +74,7 @@ def test_first_copies_across_restarts(spark, small_dir, folder):
     _run_in_stages(
         folder, small_dir, lambda landing: jobs.start_first_copies(_stream(spark, landing), out, ck)
     )
-    got = spark.read.parquet(out)
+    got = jobs.FirstCopies(out).read(spark)
     _, expected = run_sql(small_dir, quality.DEDUPE_ORDER_LINES_SQL)
     assert as_bag(got.collect()) == as_bag(expected)
 

@@ -74,7 +74,7 @@ def stream_dedupe_order_lines(
     """Write each arriving line id once, its earliest copy."""
     paths = paths or StreamPaths.new(spark, "stream_first_copies")
     _run(jobs.start_first_copies(_lines(spark, base_dir), paths.output, paths.checkpoint, trigger))
-    return spark.read.parquet(paths.output)
+    return jobs.FirstCopies(paths.output).read(spark)
 
 
 def stream_quarantine_bad_lines(

@@ -12,20 +12,21 @@ running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions import utc_date
 from tillroll.operators.measures import measure_aggs
-from tillroll.operators.quality import ORDER_LINE_COLUMNS, with_reasons
+from tillroll.operators.quality import ORDER_LINE_COLUMNS, first_copies, with_reasons
 from tillroll.operators.star import sales_rows
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
-from tillroll.streaming.tables import Snapshots, UpsertLog
+from tillroll.streaming.tables import BATCH, Snapshots, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -55,27 +56,60 @@ def start_sales_enrichment(
 
 # --- first copies --------------------------------------------------------------------
 
-_SEEN_SCHEMA = "seen boolean"
-_DAY_MS = 86_400_000
+_LOGGED_LINES = T.StructType([*ORDER_LINES_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
 
 
-def _first_copy_function(horizon_ms: int) -> Callable:
-    def keep_first(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        chunks = list(batches)
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        arrivals = rows["loaded_at"].to_numpy()
-        if not state.exists:
-            state.update((True,))
-            yield rows.iloc[[int(arrivals.argmin())]]
-        newest_ms = int(arrivals.max().astype("datetime64[ms]").astype("int64"))
-        state.setTimeoutTimestamp(newest_ms + horizon_ms)
+class FirstCopies:
+    """A table holding each line id once, its earliest copy, grown batch by batch.
 
-    return keep_first
+    Each micro-batch keeps its earliest copy per line id (a partially
+    aggregated min-by, so a hot line id collapses map-side), drops the ids that
+    earlier batches already wrote (a left anti join), and writes the rest into
+    its own batch folder. A re-run batch sees only the batches before it and
+    overwrites its own folder, so replays after a failure write nothing twice.
+
+    The earlier ids are read as one pruned column, further narrowed to the
+    batch's line-id range and, when horizon_days is set, to first copies that
+    arrived at most that many days before the batch; Parquet statistics skip
+    the rest. Without a horizon every earlier batch is checked.
+    """
+
+    def __init__(self, path: str, horizon_days: int | None = None):
+        self.log = UpsertLog(path, ["line_id"])
+        self.horizon_days = horizon_days
+
+    def _written_ids(self, spark: SparkSession, batch_id: int, bounds) -> DataFrame | None:
+        try:
+            written = spark.read.schema(_LOGGED_LINES).parquet(self.log.path)
+        except AnalysisException:
+            return None
+        low, high, first_arrival = bounds
+        earlier = written.where(F.col(BATCH) < F.lit(batch_id)).where(
+            F.col("line_id").between(F.lit(low), F.lit(high))
+        )
+        if self.horizon_days is not None:
+            since = F.lit(first_arrival) - F.expr(f"INTERVAL {int(self.horizon_days)} DAYS")
+            earlier = earlier.where(F.col("loaded_at") >= since)
+        return earlier.select("line_id")
+
+    def append_batch(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bounds = lines.agg(F.min("line_id"), F.max("line_id"), F.min("loaded_at")).first()
+            if bounds[0] is None:
+                return
+            firsts = first_copies(lines)
+            written = self._written_ids(spark, batch_id, bounds)
+            if written is not None:
+                firsts = firsts.join(written, "line_id", "left_anti")
+            self.log.write(firsts, batch_id)
+        finally:
+            lines.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, in the order-line columns."""
+        return spark.read.schema(_LOGGED_LINES).parquet(self.log.path).drop(BATCH)
 
 
 def start_first_copies(
@@ -83,25 +117,16 @@ def start_first_copies(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
-    copy_horizon_days: int = 400,
-    allowed_disorder: str = "1 hour",
+    horizon_days: int | None = None,
 ) -> StreamingQuery:
     """Append each line id once, its earliest copy, across batches and restarts.
 
-    A per-line-id flag in the state store remembers written lines; it expires
-    copy_horizon_days after the line's last copy arrived, which bounds the
-    state. Lines arriving more than allowed_disorder behind the newest
-    loaded_at seen are treated as late.
+    Lines are expected in loaded_at order, as the landing folder delivers
+    them, so the first batch that holds a line id holds its earliest copy.
+    Read the result with FirstCopies(output).read(spark).
     """
-    keyed = lines.withWatermark("loaded_at", allowed_disorder).groupBy("line_id")
-    firsts = keyed.applyInPandasWithState(
-        _first_copy_function(copy_horizon_days * _DAY_MS),
-        ORDER_LINES_SCHEMA,
-        _SEEN_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return _start(firsts.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, output)
+    table = FirstCopies(output, horizon_days)
+    return _start(lines.writeStream.foreachBatch(table.append_batch), checkpoint, trigger)
 
 
 # --- validation ----------------------------------------------------------------------
