@@ -32,12 +32,17 @@ def group_measures(sales: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 
 def _with_labels(rows: DataFrame, totals: dict[str, Column], names: Sequence[str]) -> DataFrame:
-    """Add one percent label per measure right after that measure's column."""
+    """Add one percent label per measure right after that measure's column.
+
+    Each total is computed once into a column of its own; the label refers to
+    it several times, and a total written inline would be evaluated each time.
+    """
     keys = [c for c in rows.columns if c not in MEASURES]
+    with_totals = rows.select("*", *[totals[m].alias(f"_total_{m}") for m in MEASURES])
     labelled = []
     for measure, name in zip(MEASURES, names):
-        labelled += [measure, percent_label(F.col(measure), totals[measure]).alias(name)]
-    return rows.select(*keys, *labelled)
+        labelled += [measure, percent_label(F.col(measure), F.col(f"_total_{measure}")).alias(name)]
+    return with_totals.select(*keys, *labelled)
 
 
 def _window_totals(rows: DataFrame, only: Column | None = None) -> dict[str, Column]:

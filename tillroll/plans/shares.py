@@ -160,18 +160,20 @@ def share_by_month_for_year(spark: SparkSession, base_dir: str, year: int = 2016
     )
     whole = Window.partitionBy()
     report = grouped.select(
+        "*",
+        F.sum("revenue").over(whole).alias("_all_revenue"),
+        F.sum("quantity").over(whole).alias("_all_quantity"),
+        F.sum("transactions").over(whole).alias("_all_transactions"),
+    ).where(F.col("_in_year")).select(
         "idx",
         "month",
-        "_in_year",
         "revenue",
-        percent_label(F.col("revenue"), F.sum("revenue").over(whole)).alias("rev_percentage"),
+        percent_label(F.col("revenue"), F.col("_all_revenue")).alias("rev_percentage"),
         "quantity",
-        percent_label(F.col("quantity"), F.sum("quantity").over(whole)).alias("qty_percentage"),
+        percent_label(F.col("quantity"), F.col("_all_quantity")).alias("qty_percentage"),
         "transactions",
-        percent_label(F.col("transactions"), F.sum("transactions").over(whole)).alias(
-            "txn_percentage"
-        ),
-    ).where(F.col("_in_year")).drop("_in_year")
+        percent_label(F.col("transactions"), F.col("_all_transactions")).alias("txn_percentage"),
+    )
     return add_position(report, [F.col("idx").asc_nulls_first()])
 
 
@@ -187,11 +189,12 @@ def transaction_share_by_category(spark: SparkSession, base_dir: str) -> DataFra
     """Counted order lines per category and their share, highest count first."""
     sales = _sales(spark, base_dir, with_properties=False)
     counts = sales.groupBy("product_category").agg(F.count("order_id").alias("transactions"))
-    total = F.sum("transactions").over(Window.partitionBy())
-    report = counts.select(
+    report = counts.withColumn(
+        "_all_transactions", F.sum("transactions").over(Window.partitionBy())
+    ).select(
         "product_category",
         "transactions",
-        percent_label(F.col("transactions"), total).alias("txn_percentage"),
+        percent_label(F.col("transactions"), F.col("_all_transactions")).alias("txn_percentage"),
     )
     return add_position(
         report, [F.col("transactions").desc(), F.col("product_category").asc_nulls_last()]
