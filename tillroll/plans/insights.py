@@ -84,6 +84,10 @@ SELECT fit.product_category, CAST(span.hi + to_months(CAST(k AS INTEGER)) AS DAT
 FROM fit, span, range(1, 7) r(k)"""
 
 
+# Most category columns a segmentation will build features from.
+MAX_CATEGORIES = 1000
+
+
 def property_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Segments of ordering properties with a similar category mix.
 
@@ -93,8 +97,11 @@ def property_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFra
     """
     t = star_inputs(spark, base_dir)
     sales = sales_rows(t.order_lines, t.products, t.properties)
-    # Category keys come from the product dimension, so this list stays small.
-    found = t.products.select(category_key().alias("c")).distinct().collect()
+    # Category keys come from the product dimension and become one feature
+    # column each, so the list must stay small; more is an error, not a cut.
+    found = t.products.select(category_key().alias("c")).distinct().limit(MAX_CATEGORIES + 1).collect()
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"property_segments needs at most {MAX_CATEGORIES} product categories")
     categories = sorted({r.c for r in found} | {UNCATEGORISED})
     mix = category_mix(sales, categories)
     n_properties = mix.count()
