@@ -222,7 +222,7 @@ def test_percent_label_rounding(spark, numerator, denominator, label):
     df = spark.createDataFrame(
         [(_decimal(numerator), _decimal(denominator))], "n decimal(20,2), d decimal(20,2)"
     )
-    assert df.select(percent_label(F.col("n"), F.col("d"))).first()[0] == label
+    assert df.select(percent_label("n", "d")).first()[0] == label
 
 
 def test_exact_mean_rounds_half_away_from_zero(spark):
@@ -230,5 +230,5 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
         [(Decimal("0.05"), 2), (Decimal("-0.05"), 2), (Decimal("10.00"), 3), (Decimal("1.00"), 0)],
         "s decimal(20,2), n long",
     )
-    got = [r[0] for r in df.select(exact_mean(F.col("s"), F.col("n"))).collect()]
+    got = [r[0] for r in df.select(exact_mean("s", "n")).collect()]
     assert got == [Decimal("0.03"), Decimal("-0.03"), Decimal("3.33"), None]

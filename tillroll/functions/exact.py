@@ -9,23 +9,57 @@ percent) and round once, half away from zero, with integral division.
 
 from __future__ import annotations
 
-from decimal import Decimal
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = "decimal(38,0)"
+_WHOLE = "DECIMAL(38,0)"
 # Largest quotient that integral division may return as a bigint, with margin.
-_LONG_SAFE = Decimal("900000000000000000")
+_LONG_SAFE = "900000000000000000BD"
 
+# The helpers below take SQL expression text: a column name ('revenue',
+# '`odd name`') or an expression ('sum(revenue)'). Each builds its result as
+# one SQL expression parsed once, which keeps building a report cheap even
+# though the exact arithmetic repeats its inputs many times.
 
-def _units(value: Column, scale: int) -> Column:
+
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def _input(text: str) -> str:
+    """A bare column name in backticks, so that names such as 'lines' read as columns."""
+    return f"`{text}`" if _NAME.fullmatch(text) else f"({text})"
+
+
+def _units_sql(value: str, scale: int) -> str:
     """The value times 10**scale as an exact whole number (decimal(38,0))."""
-    factor = F.lit(Decimal(10) ** scale)
-    return (value.cast("decimal(36,2)") * factor).cast(_WHOLE)
+    return f"CAST(CAST(({value}) AS DECIMAL(36,2)) * {10 ** scale}BD AS {_WHOLE})"
+
+
+def _rounded_quotient_sql(numerator: str, denominator: str) -> str:
+    n_abs = f"abs({numerator})"
+    d_abs = f"abs({denominator})"
+    exact = f"(({n_abs}) * 2 + {d_abs}) div ({d_abs} * 2)"
+    approx = f"CAST(round(try_divide({n_abs}, {d_abs}), 0) AS BIGINT)"
+    magnitude = f"(CASE WHEN {n_abs} < {d_abs} * {_LONG_SAFE} THEN {exact} ELSE {approx} END)"
+    negative = f"(({numerator}) < 0) <> (({denominator}) < 0)"
+    return (
+        f"(CASE WHEN ({denominator}) = 0 THEN CAST(NULL AS BIGINT) "
+        f"WHEN {negative} THEN -{magnitude} ELSE {magnitude} END)"
+    )
 
 
-def rounded_quotient(numerator: Column, denominator: Column) -> Column:
+def _hundredths_sql(numerator: str, denominator: str) -> str:
+    return _rounded_quotient_sql(f"{_units_sql(numerator, 2)} * 10000", _units_sql(denominator, 2))
+
+
+def _percent_value_sql(numerator: str, denominator: str) -> str:
+    hundredths = _hundredths_sql(numerator, denominator)
+    return f"CAST(CAST({hundredths} AS {_WHOLE}) * 0.01BD AS DECIMAL(38,2))"
+
+
+def rounded_quotient(numerator: str, denominator: str) -> Column:
     """round(numerator / denominator), half away from zero, as a bigint.
 
     Both arguments must be whole numbers (decimal(38,0)). Returns null when
@@ -33,52 +67,47 @@ def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     bigint falls back to decimal division, where double rounding cannot matter
     at that magnitude.
     """
-    n_abs = F.abs(numerator)
-    d_abs = F.abs(denominator)
-    exact = F.call_function("div", n_abs * 2 + d_abs, d_abs * 2)
-    approx = F.round(F.try_divide(n_abs, d_abs), 0).cast("bigint")
-    magnitude = F.when(n_abs < d_abs * F.lit(_LONG_SAFE), exact).otherwise(approx)
-    negative = (numerator < 0) != (denominator < 0)
-    return (
-        F.when(denominator == 0, F.lit(None).cast("bigint"))
-        .when(negative, -magnitude)
-        .otherwise(magnitude)
-    )
+    return F.expr(_rounded_quotient_sql(_input(numerator), _input(denominator)))
 
 
-def hundredths_of_percent(numerator: Column, denominator: Column) -> Column:
+def hundredths_of_percent(numerator: str, denominator: str) -> Column:
     """numerator * 100 / denominator in hundredths, rounded half away from zero.
 
     Works for integers and for decimals with at most two places.
     """
-    return rounded_quotient(_units(numerator, 2) * 10000, _units(denominator, 2))
+    return F.expr(_hundredths_sql(_input(numerator), _input(denominator)))
 
 
-def percent_value(numerator: Column, denominator: Column) -> Column:
+def percent_value(numerator: str, denominator: str) -> Column:
     """The percentage as decimal(38,2); null for a null or zero denominator."""
-    hundredths = hundredths_of_percent(numerator, denominator)
-    return (hundredths.cast(_WHOLE) * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+    return F.expr(_percent_value_sql(_input(numerator), _input(denominator)))
+
 
+def _percent_label_sql(numerator: str, denominator: str) -> str:
+    return f"concat('%', coalesce(CAST({_percent_value_sql(numerator, denominator)} AS STRING), ''))"
 
-def percent_label(numerator: Column, denominator: Column) -> Column:
+
+def percent_label(numerator: str, denominator: str) -> Column:
     """'%' followed by the percentage with two places: %17.42, %-1.39, %0.00.
 
     A null numerator, or a null or zero denominator, gives a bare '%'.
     """
-    value = percent_value(numerator, denominator)
-    return F.concat(F.lit("%"), F.coalesce(value.cast("string"), F.lit("")))
+    return F.expr(_percent_label_sql(_input(numerator), _input(denominator)))
 
 
-def growth_label(base: Column, current: Column) -> Column:
+def growth_label(base: str, current: str) -> Column:
     """'%' then (current - base) * 100 / base, as in percent_label."""
-    return percent_label(current - base, base)
+    base, current = _input(base), _input(current)
+    return F.expr(_percent_label_sql(f"{current} - {base}", base))
 
 
-def exact_mean(total: Column, count: Column, type_name: str = "decimal(10,2)") -> Column:
+def exact_mean(total: str, count: str, type_name: str = "decimal(10,2)") -> Column:
     """total / count rounded half away from zero to two places.
 
     total is a sum of values with at most two decimal places; count is the
     number of values summed. Null when count is zero or total is null.
     """
-    cents = rounded_quotient(_units(total, 2), count.cast(_WHOLE))
-    return (cents.cast(_WHOLE) * F.lit(Decimal("0.01"))).cast(type_name)
+    cents = _rounded_quotient_sql(
+        _units_sql(_input(total), 2), f"CAST({_input(count)} AS {_WHOLE})"
+    )
+    return F.expr(f"CAST(CAST({cents} AS {_WHOLE}) * 0.01BD AS {type_name})")

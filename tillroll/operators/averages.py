@@ -19,7 +19,7 @@ def mean_revenue(
     half away from zero to two places; null when a group has no revenue.
     Partial aggregation keeps a hot key from gathering its lines in one task.
     """
-    aggs = [exact_mean(F.sum("revenue"), F.count("revenue")).alias("avg_revenue")]
+    aggs = [exact_mean("sum(revenue)", "count(revenue)").alias("avg_revenue")]
     if orders:
         aggs.append(F.count("order_id").alias("orders"))
     return sales.groupBy(*keys).agg(*aggs)

@@ -42,7 +42,7 @@ def yearly_counts(
 
     grouped = sales.groupBy(segment).agg(count_in(y0), count_in(y1))
     return grouped.withColumn(
-        "order_growth", growth_label(F.col(year_column(y0)), F.col(year_column(y1)))
+        "order_growth", growth_label(year_column(y0), year_column(y1))
     )
 
 
@@ -64,7 +64,7 @@ def yearly_revenue(
 
     grouped = sales.groupBy(segment).agg(revenue_in(y0), revenue_in(y1))
     return grouped.withColumn(
-        "revenue_growth", growth_label(F.col(year_column(y0)), F.col(year_column(y1)))
+        "revenue_growth", growth_label(year_column(y0), year_column(y1))
     )
 
 
@@ -85,7 +85,7 @@ def pivot_revenue(sales: DataFrame, segment: str, y0: int, y1: int) -> DataFrame
         F.col(str(y0)).alias(year_column(y0)),
         F.col(str(y1)).alias(year_column(y1)),
     ).withColumn(
-        "revenue_growth", growth_label(F.col(year_column(y0)), F.col(year_column(y1)))
+        "revenue_growth", growth_label(year_column(y0), year_column(y1))
     )
 
 
@@ -124,4 +124,4 @@ def previous_year_series(sales: DataFrame, segment: str) -> DataFrame:
     prev = F.when(F.lag("year", 1).over(w) == F.col("year") - 1, F.lag("revenue", 1).over(w))
     return yearly.select(
         segment, F.col("year").cast("int").alias("year"), "revenue", prev.alias("prev_revenue")
-    ).withColumn("revenue_growth", growth_label(F.col("prev_revenue"), F.col("revenue")))
+    ).withColumn("revenue_growth", growth_label("prev_revenue", "revenue"))

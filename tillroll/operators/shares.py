@@ -41,7 +41,7 @@ def _with_labels(rows: DataFrame, totals: dict[str, Column], names: Sequence[str
     with_totals = rows.select("*", *[totals[m].alias(f"_total_{m}") for m in MEASURES])
     labelled = []
     for measure, name in zip(MEASURES, names):
-        labelled += [measure, percent_label(F.col(measure), F.col(f"_total_{measure}")).alias(name)]
+        labelled += [measure, percent_label(measure, f"_total_{measure}").alias(name)]
     return with_totals.select(*keys, *labelled)
 
 

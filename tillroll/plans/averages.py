@@ -102,7 +102,7 @@ def order_value_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "property_state",
         "orders",
         "revenue",
-        exact_mean(F.col("revenue"), F.col("orders"), "decimal(18,2)").alias("avg_order_value"),
+        exact_mean("revenue", "orders", "decimal(18,2)").alias("avg_order_value"),
     )
 
 

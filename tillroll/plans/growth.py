@@ -58,7 +58,7 @@ def revenue_growth_lead(
     view = growth_view(spark, base_dir, y0, y1)
     a, b = year_column(y0), year_column(y1)
     return view.where(F.col(b).isNotNull()).withColumn(
-        "revenue_growth", growth_label(F.col(a), F.col(b))
+        "revenue_growth", growth_label(a, b)
     )
 
 

@@ -168,11 +168,11 @@ def share_by_month_for_year(spark: SparkSession, base_dir: str, year: int = 2016
         "idx",
         "month",
         "revenue",
-        percent_label(F.col("revenue"), F.col("_all_revenue")).alias("rev_percentage"),
+        percent_label("revenue", "_all_revenue").alias("rev_percentage"),
         "quantity",
-        percent_label(F.col("quantity"), F.col("_all_quantity")).alias("qty_percentage"),
+        percent_label("quantity", "_all_quantity").alias("qty_percentage"),
         "transactions",
-        percent_label(F.col("transactions"), F.col("_all_transactions")).alias("txn_percentage"),
+        percent_label("transactions", "_all_transactions").alias("txn_percentage"),
     )
     return add_position(report, [F.col("idx").asc_nulls_first()])
 
@@ -194,7 +194,7 @@ def transaction_share_by_category(spark: SparkSession, base_dir: str) -> DataFra
     ).select(
         "product_category",
         "transactions",
-        percent_label(F.col("transactions"), F.col("_all_transactions")).alias("txn_percentage"),
+        percent_label("transactions", "_all_transactions").alias("txn_percentage"),
     )
     return add_position(
         report, [F.col("transactions").desc(), F.col("product_category").asc_nulls_last()]
@@ -274,7 +274,7 @@ def product_penetration(spark: SparkSession, base_dir: str) -> DataFrame:
     report = shared.select(
         "product_category",
         "product_name",
-        percent_label(F.col("_lines"), F.col("_category_lines")).alias("order_percentage"),
+        percent_label("_lines", "_category_lines").alias("order_percentage"),
     )
     return add_position(
         report,
@@ -311,7 +311,7 @@ def category_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
         "product_category",
         "lines",
         F.col("state_lines").cast("bigint").alias("state_lines"),
-        percent_label(F.col("lines"), F.col("state_lines")).alias("line_percentage"),
+        percent_label("lines", "state_lines").alias("line_percentage"),
     )
 
 
@@ -395,11 +395,11 @@ def monthly_share_within_year(spark: SparkSession, base_dir: str) -> DataFrame:
         "year",
         "month",
         "revenue",
-        percent_label(F.col("revenue"), F.col("_year_revenue")).alias("rev_percentage"),
+        percent_label("revenue", "_year_revenue").alias("rev_percentage"),
         "quantity",
-        percent_label(F.col("quantity"), F.col("_year_quantity")).alias("qty_percentage"),
+        percent_label("quantity", "_year_quantity").alias("qty_percentage"),
         "transactions",
-        percent_label(F.col("transactions"), F.col("_year_transactions")).alias("txn_percentage"),
+        percent_label("transactions", "_year_transactions").alias("txn_percentage"),
     )
 
 
