@@ -232,3 +232,38 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
     )
     got = [r[0] for r in df.select(exact_mean("s", "n")).collect()]
     assert got == [Decimal("0.03"), Decimal("-0.03"), Decimal("3.33"), None]
+
+
+def test_order_day_gaps_by_brute_force(spark):
+    # Made-up order lines: a property ordering on one day only, repeated lines
+    # on the same day, a line without a date, and uneven gaps with a leap day.
+    from tillroll.operators.trends import order_day_gaps
+
+    loaded = dt.datetime(2017, 1, 1)
+    raw = [
+        (1, 1, dt.date(2016, 2, 28), 1, 10, 1, loaded),
+        (2, 1, dt.date(2016, 2, 28), 1, 10, 1, loaded),
+        (3, 2, dt.date(2016, 3, 1), 1, 10, 1, loaded),
+        (4, 3, dt.date(2016, 3, 9), 1, 10, 1, loaded),
+        (5, 4, None, 1, 10, 1, loaded),
+        (6, 5, dt.date(2016, 3, 2), 1, 20, 1, loaded),
+        (7, 6, None, 1, 30, 1, loaded),
+    ]
+    got = {r.property_id: r for r in order_day_gaps(spark.createDataFrame(raw, ORDER_LINES_SCHEMA)).collect()}
+
+    dated = [(r[4], r[2]) for r in raw if r[2] is not None]
+    latest = max(d for _, d in dated)
+    assert set(got) == {p for p, _ in dated}
+    for prop in got:
+        days = sorted({d for p, d in dated if p == prop})
+        gaps = [(b - a).days for a, b in zip(days, days[1:])]
+        row = got[prop]
+        assert row.order_days == len(days)
+        assert row.order_lines == sum(1 for p, _ in dated if p == prop)
+        assert (row.first_order_date, row.last_order_date) == (days[0], days[-1])
+        assert row.longest_gap_days == (max(gaps) if gaps else None)
+        expected_mean = (
+            (Decimal(sum(gaps)) / len(gaps)).quantize(Decimal("0.01"), "ROUND_HALF_UP") if gaps else None
+        )
+        assert row.mean_gap_days == expected_mean
+        assert row.days_since_last_order == (latest - days[-1]).days

@@ -62,6 +62,7 @@ BATCH_CASES = [
     (loads.append_new_sales_lines, loads.APPEND_NEW_SALES_LINES_SQL),
     (insights.seasonal_index_by_category, insights.SEASONAL_INDEX_BY_CATEGORY_SQL),
     (insights.forecast_category_revenue, insights.FORECAST_CATEGORY_REVENUE_SQL),
+    (insights.orders_per_property_day_gap, insights.ORDERS_PER_PROPERTY_DAY_GAP_SQL),
 ]
 
 STREAM_CASES = [

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import exact_mean
+
 
 def seasonal_index(sales: DataFrame, group: str) -> DataFrame:
     """12 x (a month's revenue, all years pooled) / the group's total revenue.
@@ -78,3 +80,46 @@ def linear_forecast(sales: DataFrame, group: str, horizon: int = 6) -> DataFrame
         "intercept",
         "slope",
     )
+
+
+def order_day_gaps(order_lines: DataFrame) -> DataFrame:
+    """Per property: its order days and the gaps in days between consecutive ones.
+
+    Lines collapse first to one row per property and order day (a partial
+    aggregate, so a property with a third of all lines sends each task's few
+    days, not its lines, through the shuffle). The gap window then runs over a
+    property's distinct days, which the calendar bounds. Lines without an
+    order date are left out. days_since_last_order counts from the latest
+    order day of any property, a scalar over the day rows that can reuse
+    their shuffle.
+    """
+    days = (
+        order_lines.where(F.col("order_date").isNotNull())
+        .groupBy("property_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    by_property = Window.partitionBy("property_id").orderBy("order_date")
+    gaps = days.withColumn(
+        "_gap", F.datediff("order_date", F.lag("order_date").over(by_property))
+    )
+    per_property = gaps.groupBy("property_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.sum("_lines").alias("order_lines"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.max("_gap").alias("longest_gap_days"),
+    )
+    latest = days.select(F.max("order_date")).scalar()
+    return per_property.select(
+        "property_id",
+        "order_days",
+        "order_lines",
+        "first_order_date",
+        "last_order_date",
+        "longest_gap_days",
+        exact_mean(
+            "datediff(last_order_date, first_order_date)",
+            "CASE WHEN order_days > 1 THEN order_days - 1 END",
+        ).alias("mean_gap_days"),
+        F.datediff(latest, F.col("last_order_date")).alias("days_since_last_order"),
+    )

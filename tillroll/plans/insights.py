@@ -15,8 +15,8 @@ from tillroll.operators.clusters import (
 )
 from tillroll.operators.sizing import bounded_broadcast
 from tillroll.operators.star import sales_rows
-from tillroll.operators.trends import linear_forecast, seasonal_index
-from tillroll.plans.sqltext import SALES_CTE
+from tillroll.operators.trends import linear_forecast, order_day_gaps, seasonal_index
+from tillroll.plans.sqltext import SALES_CTE, mean_sql
 from tillroll.sources.tables import order_lines, properties, star_inputs
 
 
@@ -84,6 +84,47 @@ SELECT fit.product_category, CAST(span.hi + to_months(CAST(k AS INTEGER)) AS DAT
 FROM fit, span, range(1, 7) r(k)"""
 
 
+def orders_per_property_day_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How regularly each property orders, to find properties that stopped.
+
+    One row per property with a dated order line: its city and state, the
+    number of distinct order days and of order lines, the first and last order
+    day, the longest and the mean gap in days between consecutive order days
+    (null with a single day), and the days from its last order day to the
+    latest order day in the data.
+    """
+    gaps = order_day_gaps(order_lines(spark, base_dir))
+    names = bounded_broadcast(
+        properties(spark, base_dir).select("property_id", "property_city", "property_state")
+    )
+    return gaps.join(names, "property_id", "left").select(
+        "property_id",
+        "property_city",
+        "property_state",
+        *[c for c in gaps.columns if c != "property_id"],
+    )
+
+
+ORDERS_PER_PROPERTY_DAY_GAP_SQL = f"""
+WITH days AS (
+    SELECT property_id, order_date, COUNT(*) AS n
+    FROM order_details WHERE order_date IS NOT NULL GROUP BY 1, 2),
+gaps AS (
+    SELECT *, order_date - LAG(order_date) OVER (PARTITION BY property_id ORDER BY order_date) AS gap
+    FROM days),
+pp AS (
+    SELECT property_id, COUNT(*) AS order_days, SUM(n) AS order_lines,
+           MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date,
+           MAX(gap) AS longest_gap_days
+    FROM gaps GROUP BY 1)
+SELECT pp.property_id, i.property_city, i.property_state, order_days, order_lines,
+       first_order_date, last_order_date, longest_gap_days,
+       {mean_sql("(last_order_date - first_order_date)", "CASE WHEN order_days > 1 THEN order_days - 1 END")}
+           AS mean_gap_days,
+       (SELECT MAX(last_order_date) FROM pp) - last_order_date AS days_since_last_order
+FROM pp LEFT JOIN properties i ON pp.property_id = i.property_id"""
+
+
 # Most category columns a segmentation will build features from.
 MAX_CATEGORIES = 1000
 
