@@ -50,6 +50,7 @@ BATCH_CASES = [
     (quality.duplicate_line_report, quality.DUPLICATE_LINE_REPORT_SQL),
     (quality.orphan_lines_report, quality.ORPHAN_LINES_REPORT_SQL),
     (quality.dimension_key_check, quality.DIMENSION_KEY_CHECK_SQL),
+    (quality.category_text_variants, quality.CATEGORY_TEXT_VARIANTS_SQL),
     (quality.quantity_outlier_lines, quality.QUANTITY_OUTLIER_LINES_SQL),
     (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     (quality.lines_per_order_histogram, quality.LINES_PER_ORDER_HISTOGRAM_SQL),

@@ -8,7 +8,7 @@ are never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start, utc_date
@@ -190,3 +190,36 @@ def lines_per_order(lines: DataFrame) -> DataFrame:
     return per_order.groupBy(F.col("lines").cast("bigint").alias("lines")).agg(
         F.count(F.lit(1)).alias("orders")
     )
+
+
+def category_spellings(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every spelling of each folded product category, with its products and lines.
+
+    A category folds to lower case without outer spaces ('Linen', 'LINEN ' and
+    'linen' share the key 'linen'; no category is 'uncategorised'). Each row
+    is one spelling under a key: its distinct products, the order lines of
+    those products, and the key's number of spellings and lines. Order lines
+    are counted per product first, with partial aggregation, so only one row
+    per product meets the product dimension; every window after that runs over
+    a key's few spellings.
+    """
+    per_product = order_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    pairs = products.select("product_id", F.col("product_category").alias("spelling")).distinct()
+    key = F.coalesce(F.lower(F.trim(F.col("spelling"))), F.lit("uncategorised"))
+    spellings = (
+        pairs.join(per_product, "product_id", "left")
+        .groupBy(key.alias("category_key"), "spelling")
+        .agg(
+            F.count("product_id").alias("products"),
+            F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        )
+    )
+    per_key = Window.partitionBy("category_key")
+    return spellings.select(
+        "category_key",
+        "spelling",
+        "products",
+        "lines",
+        F.count(F.lit(1)).over(per_key).alias("key_spellings"),
+        F.sum("lines").over(per_key).cast("bigint").alias("key_lines"),
+    )

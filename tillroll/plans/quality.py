@@ -95,6 +95,30 @@ WHERE property_id IS NOT NULL
 GROUP BY property_id"""
 
 
+def category_text_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each folded product category with every spelling seen and the lines under each.
+
+    Keys with more than one spelling are the ones to clean at the source; the
+    line counts say which spelling is in common use.
+    """
+    t = star_inputs(spark, base_dir)
+    return quality.category_spellings(t.order_lines, t.products)
+
+
+CATEGORY_TEXT_VARIANTS_SQL = """
+WITH per_product AS (SELECT product_id, COUNT(*) AS n FROM order_details GROUP BY 1),
+pairs AS (SELECT DISTINCT product_id, product_category AS spelling FROM products),
+s AS (
+    SELECT COALESCE(lower(trim(p.spelling)), 'uncategorised') AS category_key, p.spelling,
+           COUNT(p.product_id) AS products, CAST(COALESCE(SUM(pp.n), 0) AS BIGINT) AS lines
+    FROM pairs p LEFT JOIN per_product pp ON p.product_id = pp.product_id
+    GROUP BY 1, 2)
+SELECT category_key, spelling, products, lines,
+       COUNT(*) OVER (PARTITION BY category_key) AS key_spellings,
+       CAST(SUM(lines) OVER (PARTITION BY category_key) AS BIGINT) AS key_lines
+FROM s"""
+
+
 def dimension_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimension keys listed more than once and the rows they add to the star join."""
     t = star_inputs(spark, base_dir)
