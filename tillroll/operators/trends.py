@@ -49,30 +49,44 @@ def linear_forecast(sales: DataFrame, group: str, horizon: int = 6) -> DataFrame
     span = monthly.select(
         F.struct(F.min("_m").alias("first"), F.max("_m").alias("last"))
     ).scalar()
-    first = span.getField("first")
-    months = (span.getField("last") - first + 1).cast("double")
+    # The span is one scalar; it is attached once and its fields are read as columns.
+    first, last = F.col("_span.first"), F.col("_span.last")
+    months = (last - first + 1).cast("double")
     t = (F.col("_m") - first).cast("double")
     # Undated lines keep their group in the fit but add no revenue to any month.
     y = F.when(F.col("_m").isNotNull(), F.coalesce("_y", F.lit(0.0))).otherwise(F.lit(0.0))
-    sums = monthly.where(F.col(group).isNotNull()).groupBy(group).agg(
-        F.sum(y).alias("_sy"),
-        F.sum(F.coalesce(t, F.lit(0.0)) * y).alias("_sty"),
+    sums = (
+        monthly.where(F.col(group).isNotNull())
+        .withColumn("_span", span)
+        .groupBy(group)
+        .agg(
+            F.sum(y).alias("_sy"),
+            F.sum(F.coalesce(t, F.lit(0.0)) * y).alias("_sty"),
+            F.max("_span").alias("_span"),
+        )
+        .withColumn("_n", months)
     )
-    sum_t = months * (months - 1) / 2
-    sum_tt = (months - 1) * months * (2 * months - 1) / 6
-    denominator = months * sum_tt - sum_t * sum_t
+    n = F.col("_n")
+    sum_t = n * (n - 1) / 2
+    sum_tt = (n - 1) * n * (2 * n - 1) / 6
+    denominator = n * sum_tt - sum_t * sum_t
     slope = F.when(
-        denominator != 0, (months * F.col("_sty") - sum_t * F.col("_sy")) / denominator
+        denominator != 0, (n * F.col("_sty") - sum_t * F.col("_sy")) / denominator
     ).otherwise(F.lit(0.0))
-    fitted = sums.select(group, slope.alias("slope"), "_sy")
-    fitted = fitted.withColumn("intercept", (F.col("_sy") - F.col("slope") * sum_t) / months)
+    fitted = sums.select(group, "_span", "_n", "_sy", slope.alias("slope"))
+    fitted = fitted.withColumn("intercept", (F.col("_sy") - F.col("slope") * sum_t) / n)
     ahead = fitted.select(
-        group, "intercept", "slope", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k")
+        group,
+        "_span",
+        "_n",
+        "intercept",
+        "slope",
+        F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k"),
     )
     last_month = F.make_date(
-        F.floor(span.getField("last") / 12).cast("int"), (span.getField("last") % 12 + 1).cast("int"), F.lit(1)
+        F.floor(last / 12).cast("int"), (last % 12 + 1).cast("int"), F.lit(1)
     )
-    step = months + F.col("_k")
+    step = n + F.col("_k")
     return ahead.select(
         group,
         F.add_months(last_month, F.col("_k") + 1).alias("month"),
