@@ -176,3 +176,27 @@ def test_closed_months_are_written_once(spark, small_dir, folder):
     keys = [(r.month, r.product_category) for r in months.collect()]
     assert len(keys) == len(set(keys))
     assert months.count() > 0
+
+
+def test_first_copies_batches_keep_earliest_and_replay_once(spark, folder):
+    # Made-up order lines: line 1 arrives three times in the first batch and
+    # once more later, line 2 only in the second batch; the second batch is
+    # then replayed with the same id, as after a failure.
+    import datetime as dt
+
+    from tillroll.sources.tables import ORDER_LINES_SCHEMA
+
+    def line(line_id, hour, quantity):
+        loaded = dt.datetime(2017, 1, 1, hour)
+        return (line_id, 10 + line_id, dt.date(2016, 12, 30), 1, 1, quantity, loaded)
+
+    first = spark.createDataFrame(
+        [line(1, 5, 50), line(1, 3, 30), line(1, 4, 40)], ORDER_LINES_SCHEMA
+    )
+    second = spark.createDataFrame([line(1, 6, 60), line(2, 7, 70)], ORDER_LINES_SCHEMA)
+    table = jobs.FirstCopies(os.path.join(folder, "firsts"))
+    table.append_batch(first, 0)
+    table.append_batch(second, 1)
+    table.append_batch(second, 1)
+    got = sorted((r.line_id, r.quantity) for r in table.read(spark).collect())
+    assert got == [(1, 30), (2, 70)]
