@@ -267,3 +267,49 @@ def test_order_day_gaps_by_brute_force(spark):
         )
         assert row.mean_gap_days == expected_mean
         assert row.days_since_last_order == (latest - days[-1]).days
+
+
+def test_category_spellings_by_brute_force(spark):
+    # Made-up catalog: one category in three spellings, a null category, a
+    # product id listed under two spellings, and a product nobody ordered.
+    from tillroll.operators.quality import category_spellings
+
+    catalog = [
+        (1, "Lamp", "Decor", Decimal("10")),
+        (2, "Rug", "decor ", Decimal("20")),
+        (3, "Vase", "DECOR", Decimal("5")),
+        (4, "Soap", None, Decimal("2")),
+        (5, "Towel", "Linen", Decimal("3")),
+        (5, "Towel", "Decor", Decimal("3")),
+        (6, "Sheet", "Linen", Decimal("4")),
+    ]
+    loaded = dt.datetime(2017, 1, 1)
+    ordered = [1, 1, 2, 4, 5, 5, 5, 99]
+    lines = [
+        (i, i, dt.date(2016, 1, 1), product, 1, 1, loaded) for i, product in enumerate(ordered)
+    ]
+    got = {
+        (r.category_key, r.spelling): r
+        for r in category_spellings(
+            spark.createDataFrame(lines, ORDER_LINES_SCHEMA),
+            spark.createDataFrame(catalog, PRODUCTS_SCHEMA),
+        ).collect()
+    }
+
+    pairs = {(pid, cat) for pid, _, cat, _ in catalog}
+
+    def key(cat):
+        return "uncategorised" if cat is None else cat.strip(" ").lower()
+
+    expected = {}
+    for pid, cat in pairs:
+        row = expected.setdefault((key(cat), cat), [0, 0])
+        row[0] += 1
+        row[1] += ordered.count(pid)
+    assert set(got) == set(expected)
+    for (k, spelling), (products, count) in expected.items():
+        row = got[(k, spelling)]
+        same_key = [v for (kk, _), v in expected.items() if kk == k]
+        assert (row.products, row.lines) == (products, count)
+        assert row.key_spellings == len(same_key)
+        assert row.key_lines == sum(v[1] for v in same_key)
