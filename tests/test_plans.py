@@ -34,6 +34,8 @@ REPORTS = [
     quality.duplicate_line_report,
     quality.orphan_lines_report,
     insights.approx_heavy_hitter_products,
+    insights.orders_per_property_day_gap,
+    quality.category_text_variants,
 ]
 
 
@@ -72,3 +74,12 @@ def test_dimensions_are_broadcast(spark, small_dir):
     plan = _plan(shares.share_by_state(spark, small_dir))
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
+
+
+def test_gap_and_spelling_reports_read_only_their_columns(spark, small_dir):
+    for scan in _fact_scans(_plan(insights.orders_per_property_day_gap(spark, small_dir))):
+        fields = scan.split("ReadSchema: struct<")[1].split(">")[0]
+        assert set(fields.split(",")) <= {"order_date:date", "property_id:bigint"}
+    scans = _fact_scans(_plan(quality.category_text_variants(spark, small_dir)))
+    assert len(scans) == 1
+    assert "ReadSchema: struct<product_id:bigint>" in scans[0]
