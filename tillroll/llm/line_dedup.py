@@ -53,6 +53,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return starts.select("doc_id", covered.alias("covered"))
 
 
+def _without_covered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows with two more columns: the numbers of their covered lines, and the text that is left."""
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    covered = repeated_lines(rows.where("doc_id is not null")).select(
+        F.col("doc_id").alias("_covered_doc"), F.col("covered").alias("_covered")
+    )
+    # Bound once to a variable: in the inner expression, the text would be split again for every line.
+    kept = F.transform(
+        F.array(F.split(docs[text_column], "\n", -1)),
+        lambda lines: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered")), lambda i: F.get(lines, i)
+        ),
+    )[0]
+    left = F.when(F.col("_covered").isNull(), docs[text_column]).otherwise(F.array_join(kept, "\n"))
+    return docs.join(covered, docs[id_column] == covered["_covered_doc"], "left").withColumn("_left", left)
+
+
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents without the lines that repeat an earlier passage of three lines or more.
 
@@ -63,19 +80,17 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     since they order occurrences; rows with a null id come back unchanged.
     Columns beside id and text are left out.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    lines = F.split("text", "\n", -1)
-    # Bound once to a variable: in the inner expression, the text would be split again for every line.
-    kept = F.transform(
-        F.array(lines),
-        lambda all_lines: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "covered"),
-            lambda i: F.get(all_lines, i),
-        ),
-    )[0]
-    return rows.join(repeated_lines(rows.where("doc_id is not null")), "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"),
+    cut = _without_covered(docs, id_column, text_column)
+    n_lines = F.size(F.split(docs[text_column], "\n", -1))
+    return cut.select(
+        docs[id_column].alias("doc_id"),
+        F.col("_left").alias("text"),
+        F.when(docs[text_column].isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+        F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")).cast("long").alias("n_removed"),
     )
+
+
+def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The same documents and columns, with repeated passages cut from the text; see remove_repeated_lines."""
+    cut = _without_covered(docs, id_column, text_column)
+    return cut.select(*(F.col("_left").alias(c) if c == text_column else docs[c] for c in docs.columns))

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontamination import contained_items
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.set_join import link_similar
 from tillroll.llm.token_counts import section_token_counts
-from tillroll.llm.toxicity import predict_chain, train_chain
+from tillroll.llm.toxicity import chain_column, predict_chain, train_chain
 from tillroll.workspace import shared_root
 
 #: Categories of the label table, in chain order: what marks poor text also helps to judge toxic text.
 TOXICITY_CHAIN = ("low_quality", "toxic")
+#: Probability from which a document counts as toxic.
+TOXIC_FROM = 0.5
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -76,9 +79,21 @@ def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores documents with a chain trained on those of them that are labelled."""
     shared_root(docs.sparkSession)
     chain = train_chain(docs, quality_labels(labels), TOXICITY_CHAIN)
-    return predict_chain(docs, chain, TOXICITY_CHAIN).withColumn("is_toxic", F.col("p_toxic") >= 0.5)
+    return predict_chain(docs, chain, TOXICITY_CHAIN).withColumn("is_toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, all columns, that the chain doesn't call toxic."""
+    shared_root(docs.sparkSession)
+    chain = train_chain(docs, quality_labels(labels), TOXICITY_CHAIN)
+    return docs.where(F.get(chain_column(chain, docs["text"]), F.lit(len(chain) - 1)) < TOXIC_FROM)
 
 
 def tokens_per_section(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every line of every document, each counted once."""
     return section_token_counts(read(spark, base_dir, "documents"), rank_file())
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of every document among those that share 85 % of their four-word shingles."""
+    return link_similar(read(spark, base_dir, "documents"), shingle=4, percent=85)

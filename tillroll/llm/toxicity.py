@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents used for training, chosen by the hash of their id.
@@ -183,6 +183,22 @@ def _with_probability(rows: DataFrame, by_fold: list[LinearModel], known: list[s
     return rows.withColumn("earlier", extended("fold", "earlier", "present"))
 
 
+def chain_column(chain: list[LinearModel], text: Column) -> Column:
+    """The categories' probabilities for a text column, as an array in chain order."""
+
+    @F.arrow_udf("array<double>")
+    def score(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts:
+            present, before = text_features(value.as_py()), []
+            for model in chain:
+                before.append(model.probability(present, before))
+            found.append(before)
+        return pa.array(found, pa.list_(pa.float64()))
+
+    return score(text)
+
+
 def predict_chain(
     docs: DataFrame,
     chain: list[LinearModel],
@@ -196,19 +212,7 @@ def predict_chain(
     features and gets the models' base rates. Rows with a null or repeated id are
     scored like any other; other columns are left out.
     """
-
-    names = ["doc_id", *(f"p_{c}" for c in categories)]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(1):
-                present, before = text_features(text.as_py()), []
-                for model in chain:
-                    before.append(model.probability(present, before))
-                found.append(before)
-            columns = np.array(found, float).reshape(-1, len(chain)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=names)
-
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(score, ", ".join(["doc_id long", *(f"{name} double" for name in names[1:])]))
+    scored = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), chain_column(chain, F.col(text_column)).alias("p")
+    )
+    return scored.select("doc_id", *(F.get("p", F.lit(k)).alias(f"p_{c}") for k, c in enumerate(categories)))
