@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import contained_items
 from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.set_join import link_similar
 from tillroll.llm.token_counts import section_token_counts
 from tillroll.llm.toxicity import chain_column, predict_chain, train_chain
+from tillroll.llm.url_rules import judge_urls
 from tillroll.workspace import shared_root
 
 #: Categories of the label table, in chain order: what marks poor text also helps to judge toxic text.
 TOXICITY_CHAIN = ("low_quality", "toxic")
+#: The longest fitting rule decides on a URL; each holds for its host and all subdomains.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Probability from which a document counts as toxic.
 TOXIC_FROM = 0.5
 
@@ -97,3 +101,13 @@ def tokens_per_section(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of every document among those that share 85 % of their four-word shingles."""
     return link_similar(read(spark, base_dir, "documents"), shingle=4, percent=85)
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of every embedding among those of cosine 0.95 or more, and how many it is linked with."""
+    return link_vectors(read(spark, base_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(read(spark, base_dir, "pages"), URL_RULES)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.dealing import deal_groups
 from tillroll.llm.tables import stored
 from tillroll.llm.words import mix, shingle_hashes, slices
 
@@ -184,30 +185,6 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return answer
 
 
-def gather_groups(members: DataFrame, group_shingles: int) -> DataFrame:
-    """doc_id and task for documents (doc_id, component, n_shingles) that must meet.
-
-    Small components share tasks. A component beyond group_shingles is dealt to
-    blocks, and every two blocks meet in one task, so no task holds more than a
-    bounded share however large the component is.
-    """
-    weight = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    tasks = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) * 4 // group_shingles
-    dealt = members.join(weight, "component")
-    small = dealt.where(F.col("weight") <= group_shingles).select(
-        "doc_id", F.struct(F.lit(-1).cast("long"), F.pmod(F.xxhash64("component"), F.lit(tasks)), F.lit(0).cast("long")).alias("task")
-    )
-    blocks = F.ceil(2 * F.col("weight") / group_shingles)
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
-    large = (
-        dealt.where(F.col("weight") > group_shingles)
-        .select("doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .where("own <> other")
-        .select("doc_id", F.struct("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-    )
-    return small.unionAll(large)
-
-
 def link_similar(
     docs: DataFrame,
     shingle: int = 5,
@@ -248,7 +225,8 @@ def link_similar(
         linked = np.flatnonzero(answer != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[answer[linked]]})
 
-    met = rows.join(gather_groups(members, group_shingles), "doc_id")
+    dealt = deal_groups(members, "component", "doc_id", "n_shingles", group_shingles).select("doc_id", "task")
+    met = rows.join(dealt, "doc_id")
     links = met.groupBy("task").applyInArrow(compare, "a long, b long")
     copies = (
         profiles.where("n_shingles > 0")
