@@ -16,6 +16,7 @@ from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.set_join import link_similar
+from tillroll.llm.substring_dedup import remove_repeats
 from tillroll.llm.token_counts import section_token_counts
 from tillroll.llm.toxicity import chain_column, predict_chain, train_chain
 from tillroll.llm.url_rules import judge_urls
@@ -111,3 +112,16 @@ def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return judge_urls(read(spark, base_dir, "pages"), URL_RULES)
+
+
+def bytes_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand elsewhere too, as a digest."""
+    cut = remove_repeats(read(spark, base_dir, "documents"), least=400)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["to"] - run["from"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
