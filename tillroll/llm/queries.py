@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import contained_items
 from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.set_join import link_similar
@@ -125,3 +126,8 @@ def bytes_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read(spark, base_dir, "pages"))
