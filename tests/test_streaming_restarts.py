@@ -7,18 +7,21 @@ then starts again from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from duck import as_bag, run_sql
+from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_n
 from tillroll.operators.shares import share_with_total_from_groups
 from tillroll.operators.star import sales_rows
 from tillroll.plans import quality, ranking, shares, streams
-from tillroll.sources.tables import products, properties
+from tillroll.sources.tables import ORDER_LINES_SCHEMA, products, properties
 from tillroll.streaming import jobs
 from tillroll.streaming.source import order_line_stream
 from tillroll.streaming.tables import Snapshots, UpsertLog
@@ -46,7 +49,7 @@ def _run_in_stages(folder, small_dir, start):
 
 @pytest.fixture()
 def folder(scratch, request):
-    path = os.path.join(scratch, "restarts", request.node.name)
+    path = os.path.join(scratch, "restarts", request.node.name.translate({91: "-", 93: None}))
     os.makedirs(path)
     return path
 
@@ -72,9 +75,9 @@ def test_enrichment_resumes(spark, small_dir, folder):
 def test_first_copies_across_restarts(spark, small_dir, folder):
     out, ck = f"{folder}/out", f"{folder}/ck"
     _run_in_stages(
-        folder, small_dir, lambda landing: jobs.start_first_copies(_stream(spark, landing), out, ck)
+        folder, small_dir, lambda landing: jobs.start_first_copies(_stream(spark, landing), UpsertLog(out, ["line_id"]), ck)
     )
-    got = jobs.FirstCopies(out).read(spark)
+    got = spark.read.parquet(out).select(ORDER_LINES_SCHEMA.names)
     _, expected = run_sql(small_dir, quality.DEDUPE_ORDER_LINES_SQL)
     assert as_bag(got.collect()) == as_bag(expected)
 
@@ -108,7 +111,6 @@ def test_quarantine_and_clean_resume(spark, small_dir, folder):
 
 
 def test_running_share_report_resumes(spark, small_dir, folder):
-    totals = UpsertLog(f"{folder}/totals", ["product_category"])
     report = Snapshots(f"{folder}/report")
     _run_in_stages(
         folder,
@@ -116,7 +118,6 @@ def test_running_share_report_resumes(spark, small_dir, folder):
         lambda landing: jobs.start_report_refresh(
             sales_rows(_stream(spark, landing), products(spark, small_dir)),
             ["product_category"],
-            totals,
             report,
             lambda groups: share_with_total_from_groups(groups, "product_category"),
             f"{folder}/ck",
@@ -127,7 +128,6 @@ def test_running_share_report_resumes(spark, small_dir, folder):
 
 
 def test_running_ranking_resumes(spark, small_dir, folder):
-    totals = UpsertLog(f"{folder}/totals", ["product_category", "product_name"])
     report = Snapshots(f"{folder}/ranking")
     _run_in_stages(
         folder,
@@ -135,7 +135,6 @@ def test_running_ranking_resumes(spark, small_dir, folder):
         lambda landing: jobs.start_report_refresh(
             sales_rows(_stream(spark, landing), products(spark, small_dir)),
             ["product_category", "product_name"],
-            totals,
             report,
             lambda measured: top_n(measured, "product_category", 3),
             f"{folder}/ck",
@@ -178,25 +177,90 @@ def test_closed_months_are_written_once(spark, small_dir, folder):
     assert months.count() > 0
 
 
-def test_first_copies_batches_keep_earliest_and_replay_once(spark, folder):
-    # Made-up order lines: line 1 arrives three times in the first batch and
-    # once more later, line 2 only in the second batch; the second batch is
-    # then replayed with the same id, as after a failure.
-    import datetime as dt
-
-    from tillroll.sources.tables import ORDER_LINES_SCHEMA
-
-    def line(line_id, hour, quantity):
-        loaded = dt.datetime(2017, 1, 1, hour)
-        return (line_id, 10 + line_id, dt.date(2016, 12, 30), 1, 1, quantity, loaded)
-
-    first = spark.createDataFrame(
-        [line(1, 5, 50), line(1, 3, 30), line(1, 4, 40)], ORDER_LINES_SCHEMA
-    )
-    second = spark.createDataFrame([line(1, 6, 60), line(2, 7, 70)], ORDER_LINES_SCHEMA)
-    table = jobs.FirstCopies(os.path.join(folder, "firsts"))
-    table.append_batch(first, 0)
-    table.append_batch(second, 1)
-    table.append_batch(second, 1)
-    got = sorted((r.line_id, r.quantity) for r in table.read(spark).collect())
-    assert got == [(1, 30), (2, 70)]
+def _line(line_id, loaded, order_date=dt.date(2016, 12, 30), quantity=1, order_id=1):
+    """A made-up order line."""
+    return (line_id, order_id, order_date, 1, 1, quantity, loaded)
+
+
+def _land(landing, number, rows):
+    os.makedirs(landing, exist_ok=True)
+    names = ORDER_LINES_SCHEMA.names
+    table = pa.table({n: [r[k] for r in rows] for k, n in enumerate(names)})
+    kinds = {"quantity": pa.int32(), "loaded_at": pa.timestamp("us", "UTC")}
+    table = pa.table({n: table[n].cast(kinds.get(n, table[n].type)) for n in names})
+    pq.write_table(table, os.path.join(landing, f"lines-{number:03d}.parquet"))
+
+
+def _at(day, hour=0):
+    return dt.datetime(2017, 1, day, hour, tzinfo=dt.timezone.utc)
+
+
+def test_first_copies_are_earliest_and_a_repeated_batch_adds_nothing(spark, folder):
+    landing, table = f"{folder}/landing", UpsertLog(f"{folder}/firsts", ["line_id"])
+    run = lambda: jobs.start_first_copies(_stream(spark, landing), table, f"{folder}/ck").awaitTermination()
+    _land(landing, 0, [_line(1, _at(1, 5), quantity=50), _line(1, _at(1, 3), quantity=30)])
+    run()
+    _land(landing, 1, [_line(1, _at(1, 6), quantity=60), _line(2, _at(1, 7), quantity=70)])
+    run()
+    # The second batch ran but its end was not recorded, as when a job dies.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{folder}/ck/commits/{name}")
+    run()
+    got = spark.read.parquet(table.path).collect()
+    assert sorted((r.line_id, r.quantity) for r in got) == [(1, 30), (2, 70)]
+
+
+def test_late_bad_lines_are_quarantined(spark, small_dir, folder):
+    landing = f"{folder}/landing"
+    for number, day in enumerate((20, 1, 10)):
+        _land(landing, number, [_line(number, _at(day), order_id=None)] * 2)
+    for query in jobs.start_validation(
+        _stream(spark, landing), products(spark, small_dir), properties(spark, small_dir),
+        f"{folder}/clean", f"{folder}/bad", f"{folder}/ck",
+    ):
+        query.awaitTermination()
+    assert sorted(r.line_id for r in spark.read.parquet(f"{folder}/bad").collect()) == [0, 1, 2]
+
+
+def test_days_close_and_are_corrected(spark, folder):
+    landing, report = f"{folder}/landing", jobs.DayReport(f"{folder}/days")
+    closed = lambda: sorted((r.load_day.day, r.lines) for r in report.closed.read(spark).collect())
+
+    def run():
+        days = _stream(spark, landing).withColumn("load_day", F.to_date("loaded_at"))
+        jobs.start_load_days(days, [], [F.count("*").alias("lines")], report, f"{folder}/ck").awaitTermination()
+
+    _land(landing, 0, [_line(1, _at(1)), _line(2, _at(2))])
+    run()
+    assert closed() == [(1, 1)]
+    _land(landing, 1, [_line(3, _at(1)), _line(4, _at(9))])
+    run()
+    assert closed() == [(1, 2), (2, 1)]
+    report.end_input(spark)
+    assert closed() == [(1, 2), (2, 1), (9, 1)]
+
+
+def test_months_keep_lines_within_the_lateness(spark, small_dir, folder):
+    landing = f"{folder}/landing"
+    days = ((3, 1), (1, 31), (9, 1), (9, 2), (1, 5), (9, 3))
+    dates = [dt.date(2016, month, day) for month, day in days]
+    for number, day in enumerate(dates):
+        _land(landing, number, [_line(number, _at(1 + number), order_date=day)])
+    sales = sales_rows(_stream(spark, landing), products(spark, small_dir))
+    jobs.start_closed_months(sales, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    got = sorted((r.month.month, r.lines) for r in spark.read.parquet(f"{folder}/out").collect())
+    assert got == [(1, 1), (3, 1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_dedupe_order_lines, streams.stream_share_by_category, streams.stream_late_line_monitor],
+)
+def test_a_folder_of_files_reads_like_one_file(spark, small_dir, folder, job):
+    for name in ("products", "properties"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    os.makedirs(f"{folder}/order_details.parquet")
+    for k, chunk in enumerate(_chunks(small_dir)):
+        pq.write_table(chunk, f"{folder}/order_details.parquet/part-{k}.parquet")
+    want = job(spark, small_dir).collect()
+    assert want and as_bag(job(spark, folder).collect()) == as_bag(want)

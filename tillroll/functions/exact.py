@@ -4,7 +4,7 @@ Reports show ratios as text such as ``%17.42``, so one wrong last digit is a
 wrong answer. Spark's decimal division keeps a limited number of places and
 rounds half up before the final rounding, which can round twice. These helpers
 instead work on whole numbers of the smallest unit (cents, hundredths of a
-percent) and round once, half away from zero, with integral division.
+percent) and round once, half away from zero.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE = "DECIMAL(38,0)"
-# Largest quotient that integral division may return as a bigint, with margin.
-_LONG_SAFE = "900000000000000000BD"
 
 # The helpers below take SQL expression text: a column name ('revenue',
 # '`odd name`') or an expression ('sum(revenue)'). Each builds its result as
@@ -40,12 +38,12 @@ def _units_sql(value: str, scale: int) -> str:
 def _rounded_quotient_sql(numerator: str, denominator: str) -> str:
     n_abs = f"abs({numerator})"
     d_abs = f"abs({denominator})"
-    exact = f"(({n_abs}) * 2 + {d_abs}) div ({d_abs} * 2)"
-    approx = f"CAST(round(try_divide({n_abs}, {d_abs}), 0) AS BIGINT)"
-    magnitude = f"(CASE WHEN {n_abs} < {d_abs} * {_LONG_SAFE} THEN {exact} ELSE {approx} END)"
+    doubled = f"(({n_abs}) * 2 + {d_abs})"
+    # Taking the remainder off first leaves a division without one, exact at any size.
+    magnitude = f"CAST(({doubled} - {doubled} % ({d_abs} * 2)) / ({d_abs} * 2) AS {_WHOLE})"
     negative = f"(({numerator}) < 0) <> (({denominator}) < 0)"
     return (
-        f"(CASE WHEN ({denominator}) = 0 THEN CAST(NULL AS BIGINT) "
+        f"(CASE WHEN ({denominator}) = 0 THEN CAST(NULL AS {_WHOLE}) "
         f"WHEN {negative} THEN -{magnitude} ELSE {magnitude} END)"
     )
 
@@ -60,12 +58,10 @@ def _percent_value_sql(numerator: str, denominator: str) -> str:
 
 
 def rounded_quotient(numerator: str, denominator: str) -> Column:
-    """round(numerator / denominator), half away from zero, as a bigint.
+    """round(numerator / denominator), half away from zero, as a decimal(38,0).
 
     Both arguments must be whole numbers (decimal(38,0)). Returns null when
-    either is null or the denominator is zero. A quotient too large for a
-    bigint falls back to decimal division, where double rounding cannot matter
-    at that magnitude.
+    either is null or the denominator is zero.
     """
     return F.expr(_rounded_quotient_sql(_input(numerator), _input(denominator)))
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 PRODUCT_FILE_HEADER = "ProductID,ProductName,ProductCategory,Price"
 PROPERTY_FILE_HEADER = "Prop ID,PropertyCity,PropertyState"
 
-ID_PATTERN = r"^[0-9]{1,18}$"
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
-NEGATIVE_PRICE_PATTERN = r"^-[0-9]+(\.[0-9]{1,2})?$"
+# \z is the very end; $ would also match before a final line break.
+ID_PATTERN = r"^[0-9]{1,18}\z"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
+NEGATIVE_PRICE_PATTERN = r"^-[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _field(fields: Column, i: int) -> Column:

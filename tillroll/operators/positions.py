@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.workspace import shared_root
+
 _PART = "_position_part"
 _SEQ = "_position_seq"
 _OFFSET = "_position_offset"
@@ -35,6 +37,7 @@ def add_position(
 
 def distributed_position(df: DataFrame, order: Sequence[Column], *, name: str = "position") -> DataFrame:
     """add_position for results too large to number in a single task."""
+    shared_root(df.sparkSession)
     columns = df.columns
     tagged = (
         df.orderBy(*order)

@@ -15,6 +15,8 @@ import threading
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.workspace import shared_root
+
 # About 100 MB for dimension rows of a few hundred bytes.
 DEFAULT_BROADCAST_ROWS = 250_000
 
@@ -48,6 +50,7 @@ def materialize_bounded(
     example): writing them once to the shared checkpoint folder means the fact
     is scanned once to build them, and the size check reads the written rows.
     """
+    shared_root(side.sparkSession)
     saved = side.checkpoint(eager=True)
     small = saved.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(saved) if small else saved), small

@@ -165,6 +165,9 @@ _WINDOWS_SCHEMA = T.StructType(
 )
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def _utc(value: str | dt.datetime) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
@@ -192,7 +195,7 @@ def append_new_sales_lines(
         raise ValueError(f"empty load window: {start_ts} >= {end_ts}")
     target = target or run_folder(spark, "sales_appends")
     log_path = f"{target}/windows"
-    tag = f"{start_ts:%Y%m%dT%H%M%S}_{end_ts:%Y%m%dT%H%M%S}"
+    tag = "_".join(str((t - _EPOCH) // dt.timedelta(microseconds=1)) for t in (start_ts, end_ts))
     rows_path = f"{target}/sales/load_window={tag}"
 
     t = star_inputs(spark, base_dir)
@@ -203,13 +206,16 @@ def append_new_sales_lines(
 
     try:
         applied = spark.read.schema(_WINDOWS_SCHEMA).parquet(log_path)
-        overlapping = applied.where(
-            (F.col("window_start") < F.lit(end_ts)) & (F.lit(start_ts) < F.col("window_end"))
-        ).collect()
+        # Compared in Spark: collected timestamps would be in the local zone.
+        same = (F.col("window_start") == F.lit(start_ts)) & (F.col("window_end") == F.lit(end_ts))
+        overlapping = (
+            applied.where((F.col("window_start") < F.lit(end_ts)) & (F.lit(start_ts) < F.col("window_end")))
+            .select(same.alias("same"))
+            .collect()
+        )
     except AnalysisException:
         overlapping = []
-    same = [r for r in overlapping if _utc(r.window_start) == start_ts and _utc(r.window_end) == end_ts]
-    if same:
+    if any(r.same for r in overlapping):
         return spark.createDataFrame([], appended.schema)
     if overlapping:
         raise ValueError(f"load window {start_ts}..{end_ts} overlaps an applied window")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import utc_date
 from tillroll.operators.ranking import top_n
 from tillroll.operators.shares import share_with_total_from_groups
 from tillroll.operators.star import sales_rows
@@ -21,9 +22,9 @@ from tillroll.plans.quality import DEDUPE_ORDER_LINES_SQL, VALIDATE_ORDER_LINES_
 from tillroll.plans.ranking import TOP_PRODUCTS_PER_CATEGORY_SQL
 from tillroll.plans.shares import SHARE_BY_CATEGORY_SQL
 from tillroll.plans.sqltext import SALES_CTE
-from tillroll.sources.tables import ORDER_LINES, products, properties
+from tillroll.sources.tables import ORDER_LINES, ORDER_LINES_SCHEMA, products, properties
 from tillroll.streaming import jobs
-from tillroll.streaming.source import order_line_stream
+from tillroll.streaming.source import order_table_stream
 from tillroll.streaming.tables import Snapshots, UpsertLog
 from tillroll.workspace import run_folder
 
@@ -42,7 +43,7 @@ class StreamPaths:
 
 
 def _lines(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return order_line_stream(spark, base_dir, f"{ORDER_LINES}.parquet", max_files_per_trigger)
+    return order_table_stream(spark, base_dir, ORDER_LINES, max_files_per_trigger)
 
 
 def _run(queries) -> None:
@@ -73,8 +74,9 @@ def stream_dedupe_order_lines(
 ) -> DataFrame:
     """Write each arriving line id once, its earliest copy."""
     paths = paths or StreamPaths.new(spark, "stream_first_copies")
-    _run(jobs.start_first_copies(_lines(spark, base_dir), paths.output, paths.checkpoint, trigger))
-    return jobs.FirstCopies(paths.output).read(spark)
+    table = UpsertLog(paths.output, ["line_id"])
+    _run(jobs.start_first_copies(_lines(spark, base_dir), table, paths.checkpoint, trigger))
+    return spark.read.schema(ORDER_LINES_SCHEMA).parquet(paths.output).select(ORDER_LINES_SCHEMA.names)
 
 
 def stream_quarantine_bad_lines(
@@ -108,13 +110,11 @@ def stream_share_by_category(
     """Keep the category share-of-total report current as lines arrive."""
     paths = paths or StreamPaths.new(spark, "stream_category_shares")
     sales = sales_rows(_lines(spark, base_dir), products(spark, base_dir))
-    totals = UpsertLog(f"{paths.output}/totals", ["product_category"])
     report = Snapshots(f"{paths.output}/report")
     _run(
         jobs.start_report_refresh(
             sales,
             ["product_category"],
-            totals,
             report,
             lambda groups: share_with_total_from_groups(groups, "product_category"),
             paths.checkpoint,
@@ -136,13 +136,11 @@ def stream_top_products_per_category(
     """Keep each category's top three products by revenue current as lines arrive."""
     paths = paths or StreamPaths.new(spark, "stream_top_products")
     sales = sales_rows(_lines(spark, base_dir), products(spark, base_dir))
-    totals = UpsertLog(f"{paths.output}/totals", ["product_category", "product_name"])
     report = Snapshots(f"{paths.output}/ranking")
     _run(
         jobs.start_report_refresh(
             sales,
             ["product_category", "product_name"],
-            totals,
             report,
             lambda measured: top_n(measured, "product_category", 3),
             paths.checkpoint,
@@ -177,36 +175,16 @@ def stream_daily_revenue_by_property(
 
 
 def stream_load_day_category_revenue(
-    spark: SparkSession,
-    base_dir: str,
-    paths: StreamPaths | None = None,
-    trigger: dict | None = None,
-    watermark_delay: str = "1 day",
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None, trigger: dict | None = None
 ) -> DataFrame:
-    """Revenue and lines per UTC arrival day and category.
-
-    A day's state is dropped once the watermark passes it, so state stays
-    bounded; lines arriving more than watermark_delay behind the newest
-    arrival time are late.
-    """
+    """Revenue and lines per UTC arrival day and category, each day written when it closes."""
     paths = paths or StreamPaths.new(spark, "stream_load_days")
     sales = sales_rows(_lines(spark, base_dir), products(spark, base_dir), keep_line_keys=True)
-    windowed = jobs.load_day_window(watermark_delay)(sales)
-    totals = UpsertLog(f"{paths.output}/totals", ["load_window", "product_category"])
-    _run(
-        jobs.start_keyed_totals(
-            windowed,
-            ["load_window", "product_category"],
-            jobs.revenue_and_lines(),
-            totals,
-            paths.checkpoint,
-            trigger,
-        )
-    )
-    days = totals.read(spark)
-    return days.select(
-        jobs.load_day().alias("load_day"), "product_category", "revenue", "lines"
-    )
+    dated = sales.withColumn("load_day", utc_date(F.col("loaded_at")))
+    report = jobs.DayReport(paths.output)
+    _run(jobs.start_load_days(dated, ["product_category"], jobs.revenue_and_lines(), report, paths.checkpoint, trigger))
+    report.end_input(spark)
+    return report.closed.read(spark, "load_day date, product_category string, revenue decimal(38,2), lines bigint")
 
 
 def stream_late_line_monitor(
@@ -214,23 +192,23 @@ def stream_late_line_monitor(
     base_dir: str,
     paths: StreamPaths | None = None,
     trigger: dict | None = None,
-    watermark_delay: str = "1 day",
     late_after_days: int = 2,
 ) -> DataFrame:
     """Per UTC arrival day: lines, lines over two days late, undated lines, longest delay."""
     paths = paths or StreamPaths.new(spark, "stream_late_lines")
-    windowed = jobs.load_day_window(watermark_delay)(_lines(spark, base_dir))
-    delay = F.datediff(jobs.load_day(), F.col("order_date"))
+    dated = _lines(spark, base_dir).withColumn("load_day", utc_date(F.col("loaded_at")))
+    delay = F.datediff("load_day", "order_date")
     aggs = [
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(delay > late_after_days, True)).alias("late_lines"),
         F.count(F.when(F.col("order_date").isNull(), True)).alias("undated_lines"),
         F.max(delay).cast("int").alias("max_delay_days"),
     ]
-    totals = UpsertLog(f"{paths.output}/totals", ["load_window"])
-    _run(jobs.start_keyed_totals(windowed, ["load_window"], aggs, totals, paths.checkpoint, trigger))
-    return totals.read(spark).select(
-        jobs.load_day().alias("load_day"), "lines", "late_lines", "undated_lines", "max_delay_days"
+    report = jobs.DayReport(paths.output)
+    _run(jobs.start_load_days(dated, [], aggs, report, paths.checkpoint, trigger))
+    report.end_input(spark)
+    return report.closed.read(
+        spark, "load_day date, lines bigint, late_lines bigint, undated_lines bigint, max_delay_days int"
     )
 
 
@@ -239,12 +217,12 @@ def stream_monthly_revenue_watermarked(
     base_dir: str,
     paths: StreamPaths | None = None,
     trigger: dict | None = None,
-    lateness: str = "45 days",
+    lateness_days: int = 45,
 ) -> DataFrame:
     """Closed months of category revenue by order date; later lines are dropped."""
     paths = paths or StreamPaths.new(spark, "stream_closed_months")
     sales = sales_rows(_lines(spark, base_dir), products(spark, base_dir))
-    _run(jobs.start_closed_months(sales, paths.output, paths.checkpoint, lateness, trigger))
+    _run(jobs.start_closed_months(sales, paths.output, paths.checkpoint, lateness_days, trigger))
     return spark.read.parquet(paths.output)
 
 

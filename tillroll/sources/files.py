@@ -14,7 +14,7 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     Reading back means later steps start from stored rows, not from the
     lineage that produced them.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

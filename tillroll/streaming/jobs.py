@@ -14,19 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions import utc_date
 from tillroll.operators.measures import measure_aggs
-from tillroll.operators.quality import ORDER_LINE_COLUMNS, first_copies, with_reasons
+from tillroll.operators.quality import ORDER_LINE_COLUMNS, with_reasons
 from tillroll.operators.star import sales_rows
-from tillroll.sources.tables import ORDER_LINES_SCHEMA
-from tillroll.streaming.tables import BATCH, Snapshots, UpsertLog
+from tillroll.streaming.tables import Snapshots, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -56,77 +51,34 @@ def start_sales_enrichment(
 
 # --- first copies --------------------------------------------------------------------
 
-_LOGGED_LINES = T.StructType([*ORDER_LINES_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
-
-
-class FirstCopies:
-    """A table holding each line id once, its earliest copy, grown batch by batch.
-
-    Each micro-batch keeps its earliest copy per line id (a partially
-    aggregated min-by, so a hot line id collapses map-side), drops the ids that
-    earlier batches already wrote (a left anti join), and writes the rest into
-    its own batch folder. A re-run batch sees only the batches before it and
-    overwrites its own folder, so replays after a failure write nothing twice.
-
-    The earlier ids are read as one pruned column, further narrowed to the
-    batch's line-id range and, when horizon_days is set, to first copies that
-    arrived at most that many days before the batch; Parquet statistics skip
-    the rest. Without a horizon every earlier batch is checked.
-    """
-
-    def __init__(self, path: str, horizon_days: int | None = None):
-        self.log = UpsertLog(path, ["line_id"])
-        self.horizon_days = horizon_days
-
-    def _written_ids(self, spark: SparkSession, batch_id: int, bounds) -> DataFrame | None:
-        try:
-            written = spark.read.schema(_LOGGED_LINES).parquet(self.log.path)
-        except AnalysisException:
-            return None
-        low, high, first_arrival = bounds
-        earlier = written.where(F.col(BATCH) < F.lit(batch_id)).where(
-            F.col("line_id").between(F.lit(low), F.lit(high))
-        )
-        if self.horizon_days is not None:
-            since = F.lit(first_arrival) - F.expr(f"INTERVAL {int(self.horizon_days)} DAYS")
-            earlier = earlier.where(F.col("loaded_at") >= since)
-        return earlier.select("line_id")
-
-    def append_batch(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bounds = lines.agg(F.min("line_id"), F.max("line_id"), F.min("loaded_at")).first()
-            if bounds[0] is None:
-                return
-            firsts = first_copies(lines)
-            written = self._written_ids(spark, batch_id, bounds)
-            if written is not None:
-                firsts = firsts.join(written, "line_id", "left_anti")
-            self.log.write(firsts, batch_id)
-        finally:
-            lines.unpersist()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, in the order-line columns."""
-        return spark.read.schema(_LOGGED_LINES).parquet(self.log.path).drop(BATCH)
-
-
 def start_first_copies(
-    lines: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    horizon_days: int | None = None,
+    lines: DataFrame, output: UpsertLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each line id once, its earliest copy, across batches and restarts.
 
+    The state store keeps, per line id, the times of the first and the latest
+    batch that held it. Where they are equal the id is new, and its earliest copy
+    is written; no earlier output is read. A batch run again after a failure has
+    its old time and replaces its own output.
+
     Lines are expected in loaded_at order, as the landing folder delivers
     them, so the first batch that holds a line id holds its earliest copy.
-    Read the result with FirstCopies(output).read(spark).
     """
-    table = FirstCopies(output, horizon_days)
-    return _start(lines.writeStream.foreachBatch(table.append_batch), checkpoint, trigger)
+    others = [c for c in ORDER_LINE_COLUMNS if c != "line_id"]
+    seen = (
+        lines.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("line_id")
+        .agg(
+            F.min("_batch_time").alias("_first_seen"),
+            F.max("_batch_time").alias("_last_seen"),
+            *(F.min_by(c, "loaded_at").alias(c) for c in others),
+        )
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        output.write(batch.where("_first_seen = _last_seen").select(*ORDER_LINE_COLUMNS), batch_id)
+
+    return _start(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 # --- validation ----------------------------------------------------------------------
@@ -139,20 +91,19 @@ def start_validation(
     quarantine_output: str,
     checkpoint: str,
     trigger: dict | None = None,
-    allowed_disorder: str = "1 hour",
 ) -> list[StreamingQuery]:
     """Route failing lines, with reasons, to quarantine and the rest to clean.
 
     The clean table receives every passing row unchanged. Exact copies of a
-    failing line share line_id and loaded_at and are quarantined once.
+    failing line share line_id and loaded_at and are quarantined once, however
+    late they arrive; the state store holds the keys of failing lines only.
     """
     checked = with_reasons(lines, products, properties)
     clean = checked.where(F.size("reasons") == 0).select(*ORDER_LINE_COLUMNS)
     quarantine = (
         checked.where(F.size("reasons") > 0)
         .select("line_id", "loaded_at", "reasons")
-        .withWatermark("loaded_at", allowed_disorder)
-        .dropDuplicatesWithinWatermark(["line_id", "loaded_at"])
+        .dropDuplicates(["line_id", "loaded_at"])
     )
     return [
         _start(clean.writeStream.format("parquet"), f"{checkpoint}/clean", trigger, clean_output),
@@ -174,21 +125,12 @@ def start_keyed_totals(
     totals: UpsertLog,
     checkpoint: str,
     trigger: dict | None = None,
-    after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
     """Maintain aggregates per key in the state store and upsert changed keys.
 
-    Each micro-batch emits only the keys it changed, with their new totals,
-    into the upsert log; after_batch may then rebuild a derived table.
+    Each micro-batch emits only the keys it changed, with their new totals.
     """
-    aggregated = rows.groupBy(*keys).agg(*aggs)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        totals.write(batch, batch_id)
-        if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
-
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(write)
+    writer = rows.groupBy(*keys).agg(*aggs).writeStream.outputMode("update").foreachBatch(totals.write)
     return _start(writer, checkpoint, trigger)
 
 
@@ -206,48 +148,77 @@ def revenue_and_lines() -> list[Column]:
 def start_report_refresh(
     rows: DataFrame,
     keys: Sequence[str],
-    totals: UpsertLog,
     report: Snapshots,
     build_report: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep totals per key current and rewrite a report from them after each batch."""
+    """Keep totals per key in the state store and rewrite a report from them after each batch.
 
-    def refresh(spark: SparkSession, batch_id: int) -> None:
-        report.write(build_report(totals.read(spark)), batch_id)
+    For keys from a dimension: every batch gets the totals of all of them.
+    """
+    totals = rows.groupBy(*keys).agg(*sales_measure_aggs())
 
-    return start_keyed_totals(rows, keys, sales_measure_aggs(), totals, checkpoint, trigger, refresh)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        report.write(build_report(batch), batch_id)
 
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint, trigger)
 
-# --- load-day and event-time windows --------------------------------------------------
 
-def load_day_window(watermark_delay: str) -> Callable[[DataFrame], DataFrame]:
-    """Add load_window, a one-day event-time window on loaded_at (UTC days)."""
+# --- load days and order months -------------------------------------------------------
 
-    def add(rows: DataFrame) -> DataFrame:
-        return rows.withWatermark("loaded_at", watermark_delay).withColumn(
-            "load_window", F.window("loaded_at", "1 day")
-        )
+class DayReport:
+    """Totals per load day, in two tables: all days so far, and those that are closed.
+
+    A day closes when a line of a later one arrives, or when the input ends. An
+    older line that still arrives corrects its day.
+    """
+
+    def __init__(self, path: str):
+        self.days = Snapshots(f"{path}/all_days")
+        self.closed = Snapshots(f"{path}/closed_days")
 
-    return add
+    def write(self, totals: DataFrame, batch_id: int) -> None:
+        self.days.write(totals, batch_id)
+        stored = self.days.read(totals.sparkSession, totals.schema)
+        newest = stored.agg(F.max("load_day")).first()[0]
+        self.closed.write(stored.where(F.col("load_day") < F.lit(newest)), batch_id)
 
+    def end_input(self, spark: SparkSession) -> None:
+        """Close the days still open. More input may follow and is counted as before."""
+        last = self.days.newest(spark)
+        if last is not None:
+            self.closed.write(self.days.read(spark), last)
 
-def load_day(window_col: str = "load_window") -> Column:
-    return utc_date(F.col(window_col).getField("start"))
+
+def start_load_days(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggs: Sequence[Column],
+    report: DayReport,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep totals per load_day (and keys) and write each day when it closes.
+
+    The state holds one row per day and key, so no line is too late.
+    """
+    totals = rows.groupBy("load_day", *keys).agg(*aggs)
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(report.write), checkpoint, trigger)
 
 
 def start_closed_months(
     sales: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = "45 days",
+    lateness_days: int = 45,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append each (order month, category) revenue once its month is closed.
 
-    A month closes when lines from a month starting more than lateness after
-    it have arrived; lines for a closed month arrive too late and are dropped.
+    No line up to lateness_days behind the newest order date is dropped: a month
+    closes when an order month begins that many days after its end. Lines for a
+    closed month are dropped.
     Months still open when the input ends are written when later input closes
     them.
     """
@@ -255,7 +226,7 @@ def start_closed_months(
         "month_start", F.trunc("order_date", "month").cast("timestamp")
     )
     monthly = (
-        dated.withWatermark("month_start", lateness)
+        dated.withWatermark("month_start", f"{lateness_days + 31} days")
         .groupBy("month_start", "product_category")
         .agg(
             F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
 VERSION = "version"
@@ -55,7 +56,15 @@ class Snapshots:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={batch_id}")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def newest(self, spark: SparkSession) -> int | None:
+        """The batch id of the newest version; None before the first."""
+        try:
+            return spark.read.schema(f"{VERSION} bigint").parquet(self.path).agg(F.max(VERSION)).first()[0]
+        except AnalysisException:
+            return None
+
+    def read(self, spark: SparkSession, schema: str | T.StructType | None = None) -> DataFrame:
+        """The newest version; without one, no rows of the given schema."""
         try:
             versions = spark.read.parquet(self.path)
         except AnalysisException:
