@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
-TABLES = ["order_details", "products", "properties", "product_file_lines", "property_file_lines"]
+TABLES = ["order_details", "products", "properties", "product_file_lines", "property_file_lines", "product_listings"]
 
 
 def run_sql(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in filter(lambda name: os.path.exists(f"{base_dir}/{name}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()

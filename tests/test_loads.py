@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.catalog_lines import parse_product_lines, parse_property_lines
 from tillroll.operators.merge import upsert
 from tillroll.operators.quality import first_copies
-from tillroll.plans import loads, quality
+from tillroll.functions.exact import growth_label
+from tillroll.plans import loads, prices, quality
 from tillroll.sources.files import read_products_csv, read_properties_csv
 from tillroll.sources.tables import FILE_LINES_SCHEMA, read_table
 
@@ -144,3 +146,53 @@ def test_window_bounds_are_utc(spark, small_dir, scratch):
     rows = loads.append_new_sales_lines(spark, small_dir, start, end, os.path.join(scratch, "utc"))
     stamps = [r.loaded_at for r in rows.select("loaded_at").collect()]
     assert stamps and all(start.replace(tzinfo=None) <= s < end.replace(tzinfo=None) for s in stamps)
+
+
+def test_windows_in_another_time_zone_apply_once(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        target = os.path.join(scratch, "zones")
+        first = loads.append_new_sales_lines(spark, small_dir, "2016-01-01T00:00:00+02:00", "2016-02-01", target)
+        assert first.count() > 0
+        assert loads.append_new_sales_lines(spark, small_dir, "2015-12-31T22:00:00", "2016-02-01", target).count() == 0
+        loads.append_new_sales_lines(spark, small_dir, "2016-03-01T00:00:00", "2016-03-01T00:00:00.5", target)
+        loads.append_new_sales_lines(spark, small_dir, "2016-03-01T00:00:00.5", "2016-03-01T00:00:00.9", target)
+        assert len([f for f in os.listdir(f"{target}/sales") if f.startswith("load_window=")]) == 3
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_prices_end_with_the_line(spark):
+    # A made-up line whose carriage return belongs to its last field.
+    lines = spark.createDataFrame([(1, "header"), (2, "7,Towel,Linen,30\r"), (3, "8,Soap,Care,2.5")], FILE_LINES_SCHEMA)
+    parsed, quarantine = parse_product_lines(lines)
+    assert [r.product_id for r in parsed.collect()] == [8]
+    assert [r.line_no for r in quarantine.collect()] == [2]
+
+
+def test_growth_of_any_size(spark):
+    row = spark.range(1).select(F.lit(Decimal("0.01")).alias("a"), F.lit(Decimal("10000000000000.00")).alias("b"))
+    assert row.select(growth_label("a", "b")).first()[0] == "%99999999999999900.00"
+
+
+def test_refresh_and_price_changes_match_sql(spark, small_dir):
+    for job, sql in (
+        (loads.refresh_sales_from_catalog_files, loads.REFRESH_SALES_SQL),
+        (prices.price_change_impact, prices.PRICE_CHANGE_IMPACT_SQL),
+    ):
+        got = job(spark, small_dir)
+        names, want = run_sql(small_dir, sql)
+        assert got.columns == list(names) and as_bag(got.collect()) == as_bag(want)
+
+
+def test_refresh_from_csv_files_alone(spark, small_dir, scratch):
+    # Made-up exports with their own headers.
+    for name, text in (("p", "ProductID,ProductName,ProductCategory,Price\r\n1,Mat,Linen,2.50\r\nbad\r\n"), ("q", "Prop ID,PropertyCity,PropertyState\n5,Rome,\n")):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as file:
+            file.write(text)
+    out = f"{scratch}/refreshed"
+    loads.refresh_sales_from_catalog_files(spark, small_dir, f"{scratch}/p.csv", f"{scratch}/q.csv", out)
+    assert spark.read.parquet(f"{out}/products.parquet").where("product_name = 'Mat'").count() == 1
+    assert [(r.file, r.line_no) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [("products", 3)]

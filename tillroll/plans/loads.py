@@ -127,14 +127,68 @@ def build_sales_table(
     A rebuild replaces the table wholly, so running twice gives the same table.
     """
     t = star_inputs(spark, base_dir)
+    return _replace_sales(sales_rows(t.order_lines, t.products, t.properties), database, table)
+
+
+def _replace_sales(sales: DataFrame, database: str, table: str) -> DataFrame:
+    spark = sales.sparkSession
     create_database(spark, database, run_folder(spark, f"{database}.db"))
     drop_table(spark, database, table)
-    name = save_table(sales_rows(t.order_lines, t.products, t.properties), database, table)
-    return spark.table(name)
+    return spark.table(save_table(sales, database, table))
+
+
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """line_no and line of a catalog export as it stands on disk; for files that a person edits."""
+    whole = spark.read.text(path, wholetext=True)
+    lines = whole.select(F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("k", "line"))
+    return lines.select((F.col("k") + 1).cast("long").alias("line_no"), "line")
+
+
+def refresh_sales_from_catalog_files(
+    spark: SparkSession,
+    base_dir: str,
+    product_csv: str | None = None,
+    property_csv: str | None = None,
+    tables_dir: str | None = None,
+    database: str = SALES_DATABASE,
+    table: str = "refreshed_sales",
+) -> DataFrame:
+    """Bring both catalog files into the dimensions and rebuild the sales table from them.
+
+    The files are plain CSV exports, or else the file lines stored in base_dir. The
+    new dimensions go to tables_dir under the names that reports read, invalid lines
+    with file, line number and reason to tables_dir/quarantine. tables_dir must not be
+    base_dir, whose dimensions are read meanwhile. A second run changes nothing.
+    """
+    tables_dir = tables_dir or run_folder(spark, "catalog_refresh")
+    if tables_dir.rstrip("/") == base_dir.rstrip("/"):
+        raise ValueError("tables_dir must be another folder than base_dir")
+    of_products = csv_lines(spark, product_csv) if product_csv else read_table(spark, base_dir, PRODUCT_FILE_LINES)
+    of_properties = csv_lines(spark, property_csv) if property_csv else read_table(spark, base_dir, PROPERTY_FILE_LINES)
+    new_products, bad_products = parse_product_lines(of_products)
+    new_properties, bad_properties = parse_property_lines(of_properties)
+    bad = bad_products.withColumn("file", F.lit("products")).unionByName(
+        bad_properties.withColumn("file", F.lit("properties"))
+    )
+    write_parquet(bad, f"{tables_dir}/quarantine")
+    merged = (
+        write_parquet(upsert(old, new, key), f"{tables_dir}/{name}.parquet")
+        for name, old, new, key in (
+            ("products", products(spark, base_dir), new_products, "product_id"),
+            ("properties", properties(spark, base_dir), new_properties, "property_id"),
+        )
+    )
+    return _replace_sales(sales_rows(star_inputs(spark, base_dir).order_lines, *merged), database, table)
 
 
 BUILD_SALES_TABLE_SQL = f"WITH {SALES_CTE} SELECT * FROM sales"
 
+REFRESH_SALES_SQL = f"""
+WITH products AS ({MERGE_PRODUCT_CATALOG_SQL.replace("FROM products", "FROM main.products")}),
+properties AS ({MERGE_PROPERTY_CATALOG_SQL.replace("FROM properties", "FROM main.properties")}),
+{SALES_CTE}
+SELECT * FROM sales"""
+
 
 def write_sales_by_year(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Store the sales rows in a Parquet folder partitioned by order year.
