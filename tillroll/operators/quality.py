@@ -75,13 +75,10 @@ def first_copies(lines: DataFrame) -> DataFrame:
     Copies with equal line_id and loaded_at are identical, so the kept row is
     determined. Line ids repeat only through copies, so groups stay small.
     """
-    others = [c for c in lines.columns if c not in ("line_id",)]
-    picked = lines.groupBy("line_id").agg(
-        F.min_by(F.struct(*others), F.col("loaded_at")).alias("_row")
-    )
-    return picked.select("line_id", *[F.col("_row").getField(c).alias(c) for c in others]).select(
-        *lines.columns
-    )
+    # One aggregate per column keeps to hash aggregation; one over a struct would sort all lines.
+    others = [c for c in lines.columns if c != "line_id"]
+    firsts = lines.groupBy("line_id").agg(*(F.min_by(c, "loaded_at").alias(f"first_{c}") for c in others))
+    return firsts.select(*(F.col(c if c == "line_id" else f"first_{c}").alias(c) for c in lines.columns))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
