@@ -72,7 +72,7 @@ def test_similar_sets_match_brute_force(spark, group_shingles):
     texts = ODD_TEXTS[:-1] + near_texts(random.Random(5), 250)
     sets = []
     for text in texts:
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").replace("Ä", "Ä"))
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({k: k + 32 for k in range(65, 91)}))
         sets.append({tuple(words[k : k + 4]) for k in range(max(1, len(words) - 3))} if words else set())
     pairs = [
         (a, b)
@@ -236,7 +236,7 @@ def test_empty_tables(spark):
         link_similar(none), remove_repeats(none), remove_repeated_lines(none), pack_documents(none, queries.rank_file()),
         section_token_counts(none, queries.rank_file()), contained_items(none, items), contained_items(docs(spark, ["x"]), items),
         link_vectors(vectors), extract_main_text(pages), judge_urls(pages, queries.URL_RULES),
-    ):
+    ):
         assert result.collect() == []
 
 
