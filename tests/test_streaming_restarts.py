@@ -217,7 +217,7 @@ def test_late_bad_lines_are_quarantined(spark, small_dir, folder):
     for query in jobs.start_validation(
         _stream(spark, landing), products(spark, small_dir), properties(spark, small_dir),
         f"{folder}/clean", f"{folder}/bad", f"{folder}/ck",
-    ):
+    ):
         query.awaitTermination()
     assert sorted(r.line_id for r in spark.read.parquet(f"{folder}/bad").collect()) == [0, 1, 2]
 
