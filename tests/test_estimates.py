@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from tillroll.operators.clusters import category_counts, category_mix, mix_segments
 from tillroll.operators.star import sales_rows
 from tillroll.plans import insights
 from tillroll.sources.tables import order_lines, products, properties, star_inputs
@@ -91,3 +92,16 @@ def test_property_segments_cover_ordering_properties(spark, small_dir):
     assert sum(r.lines for r in rows) == order_lines(spark, small_dir).join(
         products(spark, small_dir), "product_id", "left"
     ).count()
+
+
+def test_segments_of_many_categories(spark):
+    # 1,500 categories; the two halves of the properties share none.
+    sales = spark.range(6000).selectExpr(
+        "id % 10 AS property_id",
+        "concat('c', id % 10 div 5, '-', id % 750) AS product_category",
+        "CAST(1 AS DECIMAL(18,2)) AS revenue",
+    )
+    rows = mix_segments(category_mix(category_counts(sales)), k=2).collect()
+    assert len(rows) == 10 and sum(r.lines for r in rows) == 6000
+    sides = [{r.segment for r in rows if r.property_id // 5 == side} for side in (0, 1)]
+    assert all(sides)

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from tillroll.operators.sizing import fits
 from tillroll.plans import averages, growth, insights, quality, ranking, shares
 
 REPORTS = [
@@ -83,3 +84,22 @@ def test_gap_and_spelling_reports_read_only_their_columns(spark, small_dir):
     scans = _fact_scans(_plan(quality.category_text_variants(spark, small_dir)))
     assert len(scans) == 1
     assert "ReadSchema: struct<product_id:bigint>" in scans[0]
+
+
+@pytest.mark.parametrize("fn", [insights.approx_heavy_hitter_products, insights.orders_per_property_day_gap])
+def test_totals_reuse_the_grouped_rows(spark, small_dir, fn):
+    df = fn(spark, small_dir)
+    df.collect()
+    assert "ReusedExchange" in _plan(df).split("== Initial Plan ==")[0]
+
+
+def test_forecast_reads_the_lines_once(spark, small_dir):
+    assert len(_fact_scans(_plan(insights.forecast_category_revenue(spark, small_dir)))) == 1
+
+
+def test_a_dimension_that_grows_is_checked_again(spark, scratch):
+    path = f"{scratch}/growing_dimension"
+    spark.range(5).write.parquet(path)
+    assert fits(spark.read.parquet(path), max_rows=8)
+    spark.range(5).write.mode("append").parquet(path)
+    assert not fits(spark.read.parquet(path), max_rows=8)

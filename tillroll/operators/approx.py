@@ -42,7 +42,6 @@ def heavy_hitters(lines: DataFrame, key: str, min_share: float = 0.01) -> DataFr
     """
     counts = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    share = (F.col("_rows") / total).cast("double")
-    return counts.where(F.col(key).isNotNull() & (share >= min_share)).select(
-        key, share.alias("est_share")
-    )
+    # A plain filter on the key would move into one scan only and keep the counts from being shared.
+    share = F.when(F.col(key).isNotNull(), (F.col("_rows") / total).cast("double"))
+    return counts.select(key, share.alias("est_share")).where(F.col("est_share") >= min_share)

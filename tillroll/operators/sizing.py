@@ -4,8 +4,8 @@ A broadcast copies the whole side to every executor, so it is only safe for a
 side whose size does not grow with the fact table. ``bounded_broadcast``
 counts the rows first and hints a broadcast only under the bound. Above it,
 the join is left to Spark's sort-merge join, where adaptive execution splits
-skewed keys. The verdict is remembered per application and plan, so a
-dimension read by many reports is counted once.
+skewed keys. The verdict is remembered per application, plan and input files,
+so a dimension read by many reports is counted once, and again when it changes.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from tillroll.workspace import shared_root
 # About 100 MB for dimension rows of a few hundred bytes.
 DEFAULT_BROADCAST_ROWS = 250_000
 
-_verdicts: dict[tuple[str, int, int], bool] = {}
+_verdicts: dict[tuple, bool] = {}
 _lock = threading.Lock()
 
 
 def fits(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when the side has at most max_rows rows (counted once per plan)."""
-    key = (side.sparkSession.sparkContext.applicationId, side.semanticHash(), max_rows)
+    """True when the side has at most max_rows rows (counted once per plan and input files)."""
+    key = (side.sparkSession.sparkContext.applicationId, side.semanticHash(), tuple(sorted(side.inputFiles())), max_rows)
     with _lock:
         known = _verdicts.get(key)
     if known is None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,66 +33,46 @@ def seasonal_index(sales: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _month_number(date_col):
-    return F.year(date_col) * 12 + F.month(date_col) - 1
-
-
 def linear_forecast(sales: DataFrame, group: str, horizon: int = 6) -> DataFrame:
     """Least-squares line through each group's monthly revenue, projected ahead.
 
     Months run from the first to the last order month over all lines, t = 0,
     1, ...; a month with no revenue counts as 0. Because the months are a
-    complete range, the sums over t have closed forms and only months with
-    revenue need to be stored: no grid of groups by months is built.
+    complete range, the sums over t have closed forms, and one row per group
+    with its revenue and its revenue times month is all that the fit needs.
+    Undated lines keep their group in the result but add no revenue.
     """
-    monthly = sales.groupBy(group, _month_number(F.col("order_date")).alias("_m")).agg(
-        F.sum("revenue").cast("double").alias("_y")
-    )
-    span = monthly.select(
-        F.struct(F.min("_m").alias("first"), F.max("_m").alias("last"))
-    ).scalar()
-    # The span is one scalar; it is attached once and its fields are read as columns.
-    first, last = F.col("_span.first"), F.col("_span.last")
-    months = (last - first + 1).cast("double")
-    t = (F.col("_m") - first).cast("double")
-    # Undated lines keep their group in the fit but add no revenue to any month.
-    y = F.when(F.col("_m").isNotNull(), F.coalesce("_y", F.lit(0.0))).otherwise(F.lit(0.0))
+    # Months since 2000: small numbers keep the products below exact.
+    month = (F.year("order_date") - 2000) * 12 + F.month("order_date") - 1
+    monthly = sales.groupBy(group, month.alias("_m")).agg(F.sum("revenue").cast("double").alias("_y"))
+    y = F.when(F.col("_m").isNotNull(), F.col("_y"))
+    all_groups = Window.partitionBy()
     sums = (
-        monthly.where(F.col(group).isNotNull())
-        .withColumn("_span", span)
-        .groupBy(group)
+        monthly.groupBy(group)
         .agg(
-            F.sum(y).alias("_sy"),
-            F.sum(F.coalesce(t, F.lit(0.0)) * y).alias("_sty"),
-            F.max("_span").alias("_span"),
+            F.coalesce(F.sum(y), F.lit(0.0)).alias("_sy"),
+            F.coalesce(F.sum(F.col("_m") * y), F.lit(0.0)).alias("_smy"),
+            F.min("_m").alias("_first"),
+            F.max("_m").alias("_last"),
         )
-        .withColumn("_n", months)
+        .withColumn("_first", F.min("_first").over(all_groups))
+        .withColumn("_last", F.max("_last").over(all_groups))
+        .where(F.col(group).isNotNull())
+        .withColumn("_n", (F.col("_last") - F.col("_first") + 1).cast("double"))
     )
     n = F.col("_n")
     sum_t = n * (n - 1) / 2
-    sum_tt = (n - 1) * n * (2 * n - 1) / 6
-    denominator = n * sum_tt - sum_t * sum_t
-    slope = F.when(
-        denominator != 0, (n * F.col("_sty") - sum_t * F.col("_sy")) / denominator
-    ).otherwise(F.lit(0.0))
-    fitted = sums.select(group, "_span", "_n", "_sy", slope.alias("slope"))
-    fitted = fitted.withColumn("intercept", (F.col("_sy") - F.col("slope") * sum_t) / n)
-    ahead = fitted.select(
-        group,
-        "_span",
-        "_n",
-        "intercept",
-        "slope",
-        F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k"),
-    )
-    last_month = F.make_date(
-        F.floor(last / 12).cast("int"), (last % 12 + 1).cast("int"), F.lit(1)
+    sum_ty = F.col("_smy") - F.col("_first") * F.col("_sy")
+    denominator = n * ((n - 1) * n * (2 * n - 1) / 6) - sum_t * sum_t
+    slope = F.when(denominator != 0, (n * sum_ty - sum_t * F.col("_sy")) / denominator).otherwise(F.lit(0.0))
+    fitted = sums.withColumn("slope", slope).withColumn(
+        "intercept", (F.col("_sy") - F.col("slope") * sum_t) / n
     )
-    step = n + F.col("_k")
+    ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
     return ahead.select(
         group,
-        F.add_months(last_month, F.col("_k") + 1).alias("month"),
-        (F.col("intercept") + F.col("slope") * step).alias("predicted_revenue"),
+        F.add_months(F.lit(dt.date(2000, 1, 1)), (F.col("_last") + F.col("_k")).cast("int")).alias("month"),
+        (F.col("intercept") + F.col("slope") * (n - 1 + F.col("_k"))).alias("predicted_revenue"),
         "intercept",
         "slope",
     )
@@ -104,8 +86,8 @@ def order_day_gaps(order_lines: DataFrame) -> DataFrame:
     days, not its lines, through the shuffle). The gap window then runs over a
     property's distinct days, which the calendar bounds. Lines without an
     order date are left out. days_since_last_order counts from the latest
-    order day of any property, a scalar over the day rows that can reuse
-    their shuffle.
+    order day of any property, a scalar over the day rows that reuses their
+    shuffle.
     """
     days = (
         order_lines.where(F.col("order_date").isNotNull())
@@ -123,7 +105,8 @@ def order_day_gaps(order_lines: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
         F.max("_gap").alias("longest_gap_days"),
     )
-    latest = days.select(F.max("order_date")).scalar()
+    # The count is carried along so that both readers of the days need the same rows.
+    latest = days.select(F.max(F.struct("order_date", "_lines"))).scalar().getField("order_date")
     return per_property.select(
         "property_id",
         "order_days",

@@ -23,7 +23,7 @@ from tillroll.operators.segment import check_segment
 from tillroll.operators.star import sales_rows
 from tillroll.plans.sqltext import SALES_CTE, growth_sql
 from tillroll.sources.catalog import create_view
-from tillroll.sources.tables import star_inputs
+from tillroll.sources.tables import order_lines, star_inputs
 
 GROWTH_VIEW_NAME = "growth"
 
@@ -203,7 +203,7 @@ def revenue_by_state_year_pivot(
     """
     sales = _sales(spark, base_dir)
     if years is None:
-        span = sales.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+        span = order_lines(spark, base_dir).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
         years = [] if span.lo is None else list(range(span.lo.year, span.hi.year + 1))
     aggs = [
         F.sum(F.when(in_years(F.col("order_date"), y, y), F.col("revenue")))

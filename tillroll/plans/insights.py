@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.approx import distinct_estimate, heavy_hitters, median_estimate
-from tillroll.operators.clusters import (
-    UNCATEGORISED,
-    category_key,
-    category_mix,
-    dominant_category,
-    mix_segments,
-)
+from tillroll.operators.clusters import category_counts, category_mix, dominant_category, mix_segments
 from tillroll.operators.sizing import bounded_broadcast
 from tillroll.operators.star import sales_rows
 from tillroll.operators.trends import linear_forecast, order_day_gaps, seasonal_index
 from tillroll.plans.sqltext import SALES_CTE, mean_sql
+from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import order_lines, properties, star_inputs
+from tillroll.workspace import run_folder
 
 
 def _sales(spark: SparkSession, base_dir: str, *, with_properties: bool = True) -> DataFrame:
@@ -125,30 +121,22 @@ SELECT pp.property_id, i.property_city, i.property_state, order_days, order_line
 FROM pp LEFT JOIN properties i ON pp.property_id = i.property_id"""
 
 
-# Most category columns a segmentation will build features from.
-MAX_CATEGORIES = 1000
-
-
 def property_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Segments of ordering properties with a similar category mix.
 
-    Returns one row per property that has order lines: its counted lines and
+    Returns one row per property that has order lines: its order lines and
     revenue, its dominant category and that category's share of its lines,
     and a segment number from k-means over the shares of all categories.
+    The sales are read once, to store the counts that the rest works from.
     """
     t = star_inputs(spark, base_dir)
-    sales = sales_rows(t.order_lines, t.products, t.properties)
-    # Category keys come from the product dimension and become one feature
-    # column each, so the list must stay small; more is an error, not a cut.
-    found = t.products.select(category_key().alias("c")).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"property_segments needs at most {MAX_CATEGORIES} product categories")
-    categories = sorted({r.c for r in found} | {UNCATEGORISED})
-    mix = category_mix(sales, categories)
-    n_properties = mix.count()
+    counts = write_parquet(
+        category_counts(sales_rows(t.order_lines, t.products)), run_folder(spark, "category_counts")
+    )
+    n_properties = counts.select("property_id").distinct().count()
     if n_properties == 0:
         return spark.createDataFrame([], _SEGMENT_SCHEMA)
-    segmented = mix_segments(mix, len(categories), min(k, n_properties))
+    segmented = mix_segments(category_mix(counts), min(k, n_properties))
     names = bounded_broadcast(
         t.properties.select("property_id", "property_city", "property_state").dropDuplicates(
             ["property_id"]
@@ -156,7 +144,7 @@ def property_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFra
     )
     return (
         segmented.select("property_id", "lines", "revenue", F.col("segment").cast("int"))
-        .join(dominant_category(sales), "property_id")
+        .join(dominant_category(counts), "property_id")
         .join(names, "property_id", "left")
         .select(
             "property_id",

@@ -127,14 +127,15 @@ def build_sales_table(
     A rebuild replaces the table wholly, so running twice gives the same table.
     """
     t = star_inputs(spark, base_dir)
-    return _replace_sales(sales_rows(t.order_lines, t.products, t.properties), database, table)
+    return replace_table(sales_rows(t.order_lines, t.products, t.properties), database, table)
 
 
-def _replace_sales(sales: DataFrame, database: str, table: str) -> DataFrame:
-    spark = sales.sparkSession
+def replace_table(rows: DataFrame, database: str, table: str) -> DataFrame:
+    """Store the rows as a table in place of the old one, creating the database if needed."""
+    spark = rows.sparkSession
     create_database(spark, database, run_folder(spark, f"{database}.db"))
     drop_table(spark, database, table)
-    return spark.table(save_table(sales, database, table))
+    return spark.table(save_table(rows, database, table))
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -178,7 +179,7 @@ def refresh_sales_from_catalog_files(
             ("properties", properties(spark, base_dir), new_properties, "property_id"),
         )
     )
-    return _replace_sales(sales_rows(star_inputs(spark, base_dir).order_lines, *merged), database, table)
+    return replace_table(sales_rows(star_inputs(spark, base_dir).order_lines, *merged), database, table)
 
 
 BUILD_SALES_TABLE_SQL = f"WITH {SALES_CTE} SELECT * FROM sales"
