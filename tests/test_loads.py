@@ -11,13 +11,14 @@ from decimal import Decimal
 
 import pytest
 from duck import as_bag, run_sql
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillroll.operators.catalog_lines import parse_product_lines, parse_property_lines
 from tillroll.operators.merge import upsert
 from tillroll.operators.quality import first_copies
 from tillroll.functions.exact import growth_label
-from tillroll.plans import loads, prices, quality
+from tillroll.plans import annual, averages, growth, loads, prices, quality, ranking, shares
 from tillroll.sources.files import read_products_csv, read_properties_csv
 from tillroll.sources.tables import FILE_LINES_SCHEMA, read_table
 
@@ -73,6 +74,42 @@ def test_year_partitions_are_pruned(spark, small_dir, scratch):
     assert spark.read.parquet(out).count() == rows
 
 
+@pytest.fixture(scope="module")
+def stored_dir(spark, small_dir, scratch):
+    """A folder that holds the stored sales table and nothing else."""
+    folder = os.path.join(scratch, "stored_only")
+    loads.write_sales_by_year(spark, small_dir, f"{folder}/sales.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        shares.share_by_category,
+        shares.share_by_month_for_year,
+        annual.annual_sales_report,
+        averages.avg_revenue_by_state_category,
+        growth.revenue_growth_lead,
+        growth.order_growth_case,
+        growth.revenue_by_state_year_pivot,
+        ranking.top_products_per_state,
+    ],
+)
+def test_reports_from_the_stored_table(spark, small_dir, stored_dir, report):
+    assert as_bag(report(spark, stored_dir).collect()) == as_bag(report(spark, small_dir).collect())
+
+
+def test_year_reports_read_their_partitions_only(spark, stored_dir):
+    plan = _plan(growth.growth_view(spark, stored_dir))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    assert "(order_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_folder_without_tables_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException, match="order_details"):
+        shares.share_by_category(spark, f"{scratch}/nothing_here")
+
+
 def test_dedupe_is_idempotent(spark, small_dir, scratch):
     once = quality.dedupe_order_lines(spark, small_dir, os.path.join(scratch, "dedupe1"))
     assert as_bag(first_copies(once).collect()) == as_bag(once.collect())

@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.annual import year_report
 from tillroll.plans.loads import write_sales_by_year
+from tillroll.plans.sales import lines_or_stored
 from tillroll.plans.sqltext import SALES_CTE, growth_sql, mean_sql, percent_sql
 
 _NOT_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 def stored_sales(spark: SparkSession, base_dir: str, sales_dir: str | None = None) -> DataFrame:
-    """The sales table partitioned by order year, stored first where sales_dir holds none."""
+    """The sales table partitioned by order year, stored first where sales_dir holds none.
+
+    Without sales_dir, base_dir may hold it as sales.parquet in place of the order lines.
+    """
     if sales_dir:
         try:
             return spark.read.parquet(sales_dir)
         except AnalysisException as error:
             if error.getCondition() not in _NOT_STORED:
                 raise
+    else:
+        rows, stored = lines_or_stored(spark, base_dir)
+        if stored:
+            return rows
     return write_sales_by_year(spark, base_dir, sales_dir)
 
 
@@ -29,7 +37,8 @@ def annual_sales_report(
     """A year's shares, mean revenue, growth and top product per category, state and month.
 
     Reads the sales table stored in sales_dir, of which only the partitions of the
-    year and the year before; without sales_dir, the table is stored anew for this run.
+    year and the year before. Without sales_dir, a stored table in base_dir is read, or
+    else one is stored for this run.
     """
     return year_report(stored_sales(spark, base_dir, sales_dir), year)
 

@@ -14,14 +14,8 @@ from tillroll.functions import exact_mean
 from tillroll.operators.averages import mean_revenue
 from tillroll.operators.positions import add_position
 from tillroll.operators.segment import check_segment, segment_is_bounded
-from tillroll.operators.star import sales_rows
+from tillroll.plans.sales import read_sales
 from tillroll.plans.sqltext import SALES_CTE, mean_sql
-from tillroll.sources.tables import star_inputs
-
-
-def _sales(spark: SparkSession, base_dir: str, *, with_properties: bool = True) -> DataFrame:
-    t = star_inputs(spark, base_dir)
-    return sales_rows(t.order_lines, t.products, t.properties if with_properties else None)
 
 
 def _ranked(report: DataFrame, key: str, bounded: bool = True) -> DataFrame:
@@ -34,18 +28,18 @@ def _ranked(report: DataFrame, key: str, bounded: bool = True) -> DataFrame:
 
 def avg_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean line revenue per product category, highest first."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     return _ranked(mean_revenue(sales, ["product_category"]), "product_category")
 
 
 def avg_revenue_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean line revenue per property state, highest first."""
-    return _ranked(mean_revenue(_sales(spark, base_dir), ["property_state"]), "property_state")
+    return _ranked(mean_revenue(read_sales(spark, base_dir), ["property_state"]), "property_state")
 
 
 def avg_revenue_by_state_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean line revenue and counted order lines per state and category pair."""
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     report = mean_revenue(
         sales, [F.col("property_state").alias("state"), "product_category"], orders=True
     )
@@ -59,7 +53,7 @@ def segment_avg_revenue(
 
     The first column keeps the segment's name and type.
     """
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     check_segment(sales, segment)
     return _ranked(mean_revenue(sales, [segment], orders=True), segment, segment_is_bounded(segment))
 
@@ -93,7 +87,7 @@ def order_value_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     Distinct counting is planned as two aggregations, first by (state, order)
     and then by state, so no task holds a state's order ids at once.
     """
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     grouped = sales.groupBy("property_state").agg(
         F.countDistinct("order_id").alias("orders"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

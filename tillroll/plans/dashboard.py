@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cube import sales_cube
-from tillroll.operators.star import sales_rows
 from tillroll.plans.loads import SALES_DATABASE, replace_table
+from tillroll.plans.sales import read_sales
 from tillroll.plans.sqltext import SALES_CTE
-from tillroll.sources.tables import star_inputs
 
 
 def dashboard_sales_cube(
@@ -20,8 +19,7 @@ def dashboard_sales_cube(
     with a false flag is a missing value. The dashboard looks one row up for each choice,
     which matters for distinct orders: they can't be added up from finer rows.
     """
-    t = star_inputs(spark, base_dir)
-    return replace_table(sales_cube(sales_rows(t.order_lines, t.products, t.properties)), database, table)
+    return replace_table(sales_cube(read_sales(spark, base_dir)), database, table)
 
 
 DASHBOARD_SALES_CUBE_SQL = f"""

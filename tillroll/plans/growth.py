@@ -20,25 +20,20 @@ from tillroll.operators.growth import (
     yearly_revenue,
 )
 from tillroll.operators.segment import check_segment
-from tillroll.operators.star import sales_rows
+from tillroll.plans.sales import order_date_span, read_sales
 from tillroll.plans.sqltext import SALES_CTE, growth_sql
 from tillroll.sources.catalog import create_view
-from tillroll.sources.tables import order_lines, star_inputs
 
 GROWTH_VIEW_NAME = "growth"
 
 
-def _sales(spark: SparkSession, base_dir: str, *, with_properties: bool = True) -> DataFrame:
-    t = star_inputs(spark, base_dir)
-    return sales_rows(t.order_lines, t.products, t.properties if with_properties else None)
-
-
 def growth_view(spark: SparkSession, base_dir: str, y0: int = 2015, y1: int = 2016) -> DataFrame:
     """Each category's yearly revenue beside its next year present.
 
     Registered as the temporary view 'growth' and returned read from it.
     """
-    view = next_year_view(_sales(spark, base_dir, with_properties=False), "product_category", y0, y1)
+    sales = read_sales(spark, base_dir, with_properties=False, years=(y0, y1))
+    view = next_year_view(sales, "product_category", y0, y1)
     return create_view(view, GROWTH_VIEW_NAME)
 
 
@@ -71,7 +66,7 @@ def revenue_growth_pivot(
     spark: SparkSession, base_dir: str, y0: int = 2015, y1: int = 2016
 ) -> DataFrame:
     """Category revenue in two years side by side; categories lacking a year stay."""
-    return pivot_revenue(_sales(spark, base_dir, with_properties=False), "product_category", y0, y1)
+    return pivot_revenue(read_sales(spark, base_dir, with_properties=False), "product_category", y0, y1)
 
 
 def _revenue_sql(segment: str, null_measured: bool) -> str:
@@ -91,7 +86,7 @@ REVENUE_GROWTH_PIVOT_SQL = _revenue_sql("product_category", True)
 def order_growth_case(spark: SparkSession, base_dir: str, y0: int = 2015, y1: int = 2016) -> DataFrame:
     """Counted order lines per category in two years; the null category is measured."""
     return yearly_counts(
-        _sales(spark, base_dir, with_properties=False), "product_category", y0, y1,
+        read_sales(spark, base_dir, with_properties=False), "product_category", y0, y1,
         null_segment_counts=True,
     )
 
@@ -101,7 +96,7 @@ def order_growth_correlated(
 ) -> DataFrame:
     """As order_growth_case, but the null category matches nothing and counts 0."""
     return yearly_counts(
-        _sales(spark, base_dir, with_properties=False), "product_category", y0, y1,
+        read_sales(spark, base_dir, with_properties=False), "product_category", y0, y1,
         null_segment_counts=False,
     )
 
@@ -125,7 +120,7 @@ def segment_order_growth(
     spark: SparkSession, base_dir: str, segment: str = "property_state", y0: int = 2015, y1: int = 2016
 ) -> DataFrame:
     """Counted order lines in two years and growth per value of a chosen column."""
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     check_segment(sales, segment)
     return yearly_counts(sales, segment, y0, y1, null_segment_counts=False)
 
@@ -137,7 +132,7 @@ def segment_revenue_growth(
     spark: SparkSession, base_dir: str, segment: str = "product_category", y0: int = 2015, y1: int = 2016
 ) -> DataFrame:
     """Revenue in two years and growth per value of a chosen column."""
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     check_segment(sales, segment)
     return yearly_revenue(sales, segment, y0, y1, null_segment_measured=False)
 
@@ -157,7 +152,7 @@ PRODUCT_REVENUE_GROWTH_SQL = _revenue_sql("product_name", False)
 
 def yearly_growth_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per category and year beside the previous calendar year's."""
-    return previous_year_series(_sales(spark, base_dir, with_properties=False), "product_category")
+    return previous_year_series(read_sales(spark, base_dir, with_properties=False), "product_category")
 
 
 YEARLY_GROWTH_SERIES_SQL = f"""
@@ -173,7 +168,7 @@ SELECT *, {growth_sql('prev_revenue', 'revenue')} AS revenue_growth FROM j"""
 
 def revenue_by_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, quantity, transactions and rows per calendar year and month."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     return sales.groupBy(
         F.year("order_date").cast("int").alias("year"),
         F.month("order_date").cast("int").alias("month"),
@@ -201,10 +196,10 @@ def revenue_by_state_year_pivot(
     Without years, one column per calendar year from the first to the last
     order date is made; finding that span is one small aggregate.
     """
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     if years is None:
-        span = order_lines(spark, base_dir).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
-        years = [] if span.lo is None else list(range(span.lo.year, span.hi.year + 1))
+        first, last = order_date_span(spark, base_dir)
+        years = [] if first is None else list(range(first.year, last.year + 1))
     aggs = [
         F.sum(F.when(in_years(F.col("order_date"), y, y), F.col("revenue")))
         .cast("decimal(38,2)")

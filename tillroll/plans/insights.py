@@ -10,17 +10,13 @@ from tillroll.operators.clusters import category_counts, category_mix, dominant_
 from tillroll.operators.sizing import bounded_broadcast
 from tillroll.operators.star import sales_rows
 from tillroll.operators.trends import linear_forecast, order_day_gaps, seasonal_index
+from tillroll.plans.sales import read_sales
 from tillroll.plans.sqltext import SALES_CTE, mean_sql
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import order_lines, properties, star_inputs
 from tillroll.workspace import run_folder
 
 
-def _sales(spark: SparkSession, base_dir: str, *, with_properties: bool = True) -> DataFrame:
-    t = star_inputs(spark, base_dir)
-    return sales_rows(t.order_lines, t.products, t.properties if with_properties else None)
-
-
 def approx_distinct_orders_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct orders per property state (within a few percent)."""
     props = bounded_broadcast(properties(spark, base_dir).select("property_id", "property_state"))
@@ -30,7 +26,7 @@ def approx_distinct_orders_by_state(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_median_line_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median line revenue per category, with the exact count n."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     return median_estimate(sales, "product_category", "revenue")
 
 
@@ -41,7 +37,7 @@ def approx_heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFram
 
 def seasonal_index_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seasonality index of each category's revenue by calendar month."""
-    return seasonal_index(_sales(spark, base_dir, with_properties=False), "product_category")
+    return seasonal_index(read_sales(spark, base_dir, with_properties=False), "product_category")
 
 
 SEASONAL_INDEX_BY_CATEGORY_SQL = f"""
@@ -57,7 +53,7 @@ FROM t WHERE total <> 0"""
 
 def forecast_category_revenue(spark: SparkSession, base_dir: str, horizon: int = 6) -> DataFrame:
     """Six months of revenue per category projected from a least-squares trend."""
-    return linear_forecast(_sales(spark, base_dir, with_properties=False), "product_category", horizon)
+    return linear_forecast(read_sales(spark, base_dir, with_properties=False), "product_category", horizon)
 
 
 FORECAST_CATEGORY_REVENUE_SQL = f"""

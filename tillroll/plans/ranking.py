@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.measures import measure_aggs
 from tillroll.operators.ranking import item_measures, revenue_rank, top_n, top_one
-from tillroll.operators.star import sales_rows
+from tillroll.plans.sales import read_sales
 from tillroll.plans.sqltext import SALES_CTE
-from tillroll.sources.tables import star_inputs
-
-
-def _sales(spark: SparkSession, base_dir: str, *, with_properties: bool = True) -> DataFrame:
-    t = star_inputs(spark, base_dir)
-    return sales_rows(t.order_lines, t.products, t.properties if with_properties else None)
 
 
 def top_product_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """The highest-revenue product name per category; ties to the smallest name."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     pairs = sales.groupBy("product_category", "product_name").agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue")
     )
@@ -44,7 +38,7 @@ SELECT product_category, revenue, product_name AS top_product FROM r WHERE rn =
 
 def top_products_per_category(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Products in each category's top n revenue ranks, ties kept."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     return top_n(item_measures(sales, "product_category", "product_name"), "product_category", n)
 
 
@@ -69,7 +63,7 @@ TOP_PRODUCTS_PER_CATEGORY_SQL = _top_sql(
 
 def top_products_per_state(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Products in each state's top n revenue ranks, by state then revenue."""
-    sales = _sales(spark, base_dir).withColumnRenamed("property_state", "state")
+    sales = read_sales(spark, base_dir).withColumnRenamed("property_state", "state")
     ranked = top_n(item_measures(sales, "state", "product_name", "orders"), "state", n)
     return ranked.select("state", "product_name", "revenue", "orders", "quantity", "rank").orderBy(
         F.col("state").asc_nulls_last(), F.col("revenue").desc_nulls_last()
@@ -88,7 +82,7 @@ def top_products_per_city(spark: SparkSession, base_dir: str, n: int = 3) -> Dat
 
     City text is exact and one city name in two states is one group.
     """
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     ranked = top_n(item_measures(sales, "property_city", "product_name", "orders"), "property_city", n)
     return ranked.select("property_city", "product_name", "revenue", "orders", "quantity", "rank")
 
@@ -134,7 +128,7 @@ def top_products_with_subtotals(spark: SparkSession, base_dir: str, n: int = 3)
     subtotals, level 2 the grand total. Each subtotal is ranked with its
     category's products, and the grand total with the null-category rows.
     """
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     rolled = sales.rollup("product_category", "product_name").agg(
         *measure_aggs(),
         (F.grouping("product_category") + F.grouping("product_name")).cast("int").alias("level"),
@@ -160,7 +154,7 @@ SELECT * FROM r WHERE rank <= 3"""
 
 def revenue_rollup_state_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures per state and city, with state subtotals and a grand total."""
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     rolled = sales.rollup("property_state", "property_city").agg(
         (F.grouping("property_state") + F.grouping("property_city")).cast("int").alias("level"),
         *measure_aggs(),
@@ -184,7 +178,7 @@ def property_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Unmatched properties have null city and state and rank together.
     """
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     per_property = sales.groupBy("property_id", "property_city", "property_state").agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.countDistinct("order_id").alias("orders"),

@@ -21,14 +21,8 @@ from tillroll.operators.shares import (
     share_with_total,
     share_without_total,
 )
-from tillroll.operators.star import sales_rows
+from tillroll.plans.sales import read_sales
 from tillroll.plans.sqltext import SALES_CTE, percent_sql
-from tillroll.sources.tables import star_inputs
-
-
-def _sales(spark: SparkSession, base_dir: str, *, with_properties: bool = True) -> DataFrame:
-    t = star_inputs(spark, base_dir)
-    return sales_rows(t.order_lines, t.products, t.properties if with_properties else None)
 
 
 def _shares_sql(key_select: str, group_by: str) -> str:
@@ -51,7 +45,7 @@ def share_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     Sorted by the revenue share as text, descending, so '%9.50' precedes
     '%45.10'; ties by category, then the total row first.
     """
-    report = share_with_total(_sales(spark, base_dir, with_properties=False), "product_category")
+    report = share_with_total(read_sales(spark, base_dir, with_properties=False), "product_category")
     return add_position(
         report,
         [
@@ -84,7 +78,7 @@ def share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     Sorted by revenue, largest first, nulls last; ties by state, then the
     total row first.
     """
-    report = share_with_total(_sales(spark, base_dir), "property_state")
+    report = share_with_total(read_sales(spark, base_dir), "property_state")
     return add_position(report, _state_order())
 
 
@@ -124,7 +118,7 @@ def share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lines without an order date form one more row with a null month, first.
     """
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     report = share_without_total(
         sales,
         [
@@ -148,7 +142,7 @@ def share_by_month_for_year(spark: SparkSession, base_dir: str, year: int = 2016
 
     The year's percentages need not add to 100.
     """
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     # One grouping serves both the year's months and the all-years totals.
     grouped = group_measures(
         sales,
@@ -187,7 +181,7 @@ SELECT *, CAST(row_number() OVER (ORDER BY idx ASC NULLS FIRST) AS INTEGER) AS p
 
 def transaction_share_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counted order lines per category and their share, highest count first."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     counts = sales.groupBy("product_category").agg(F.count("order_id").alias("transactions"))
     report = counts.withColumn(
         "_all_transactions", F.sum("transactions").over(Window.partitionBy())
@@ -221,7 +215,7 @@ def segment_percentage_split(
     The segment value is shown as text and the null group as 'Total'. Sorted
     by the revenue share as text, descending, then by segment.
     """
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     check_segment(sales, segment)
     bounded = segment_is_bounded(segment)
     report = share_without_total(
@@ -266,7 +260,7 @@ SHARE_BY_CITY_SQL = _split_sql("property_city")
 
 def product_penetration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product name's share of its category's counted order lines."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     pairs = sales.groupBy("product_category", "product_name").agg(
         F.count("order_id").alias("_lines")
     )
@@ -301,7 +295,7 @@ FROM g"""
 
 def category_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category's share of a state's counted order lines."""
-    sales = _sales(spark, base_dir)
+    sales = read_sales(spark, base_dir)
     pairs = sales.groupBy("property_state", "product_category").agg(
         F.count("order_id").alias("lines")
     )
@@ -334,7 +328,7 @@ def category_revenue_by_state(
 
     The category compares exactly: 'furniture' is another category.
     """
-    sales = _sales(spark, base_dir).where(F.col("product_category") == F.lit(category))
+    sales = read_sales(spark, base_dir).where(F.col("product_category") == F.lit(category))
     report = sales.groupBy("property_state").agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue")
     )
@@ -359,7 +353,7 @@ FROM g"""
 
 def sales_grand_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: total revenue, quantity, transactions and sales rows."""
-    sales = _sales(spark, base_dir, with_properties=False)
+    sales = read_sales(spark, base_dir, with_properties=False)
     return sales.agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -379,7 +373,7 @@ FROM sales"""
 
 def monthly_share_within_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's share of its own year's revenue, quantity and transactions."""
-    sales = _sales(spark, base_dir, with_properties=False).where(
+    sales = read_sales(spark, base_dir, with_properties=False).where(
         F.col("order_date").isNotNull()
     )
     months = group_measures(
