@@ -45,10 +45,12 @@ def test_failing_lines_and_their_missing_ids(spark, edge_dir):
 def test_a_repeated_product_id_adds_rows(spark):
     lines = _lines(spark, [(1, 1, 7, 1, 1, 2), (2, 1, 7, 1, 1, 2), (3, 2, 8, 1, 1, 2)])
     products = spark.createDataFrame([(7,), (7,), (7,), (8,), (9,), (9,)], "product_id bigint")
+    properties = spark.createDataFrame([(1,), (1,), (2,)], "property_id bigint")
     # Two lines meet three rows each: six rows instead of two.
-    assert _rows(repeated_keys(lines, products, "product_id", "products"), "*") == {
+    assert _rows(repeated_keys(lines, products, properties), "*") == {
         ("products", 7, 3, 2, 4),
         ("products", 9, 2, 0, 0),
+        ("properties", 1, 2, 3, 3),
     }
 
 

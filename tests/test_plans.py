@@ -93,8 +93,11 @@ def test_totals_reuse_the_grouped_rows(spark, small_dir, fn):
     assert "ReusedExchange" in _plan(df).split("== Initial Plan ==")[0]
 
 
-def test_forecast_reads_the_lines_once(spark, small_dir):
-    assert len(_fact_scans(_plan(insights.forecast_category_revenue(spark, small_dir)))) == 1
+@pytest.mark.parametrize(
+    "fn", [insights.forecast_category_revenue, quality.orphan_lines_report, quality.dimension_key_check]
+)
+def test_these_read_the_lines_once_too(spark, small_dir, fn):
+    assert len(_fact_scans(_plan(fn(spark, small_dir)))) == 1
 
 
 def test_a_dimension_that_grows_is_checked_again(spark, scratch):

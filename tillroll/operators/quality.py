@@ -99,41 +99,52 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def orphan_lines(lines: DataFrame, dimension: DataFrame, key: str, kind: str) -> DataFrame:
-    """Per id on no dimension row: lines, quantity and order-date range."""
-    known = _known_keys(dimension, key, "_known")
-    orphans = (
-        lines.where(F.col(key).isNotNull())
-        .join(known, key, "left")
-        .where(F.col("_known").isNull())
+def key_usage(lines: DataFrame) -> DataFrame:
+    """Lines, quantity and order dates under every product id and every property id, in one pass.
+
+    Each task combines its lines per id first, so what is shuffled and later
+    joined has the size of the dimensions.
+    """
+    keys = F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("product", "property")]
+    )
+    return (
+        lines.select("quantity", "order_date", F.inline(keys))
+        .where(F.col("id").isNotNull())
+        .groupBy("kind", "id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+        )
     )
-    return orphans.groupBy(F.col(key).alias("missing_id")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    ).select(F.lit(kind).alias("kind"), "*")
 
 
-def repeated_keys(lines: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    """Dimension keys on two or more rows and the extra rows they add to a join."""
-    dupes = (
-        dimension.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
+def _listed_keys(products: DataFrame, properties: DataFrame) -> DataFrame:
+    """How many rows each dimension has for each of its ids."""
+    ids = products.select(F.lit("product").alias("kind"), F.col("product_id").alias("id")).unionAll(
+        properties.select(F.lit("property"), "property_id")
     )
-    dupes = bounded_broadcast(dupes)
-    affected = lines.join(dupes.select(key), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("affected_lines")
-    )
-    joined = dupes.join(affected, key, "left").select(
-        F.lit(name).alias("dimension"),
-        F.col(key).alias("key_value"),
+    return ids.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def orphan_lines(lines: DataFrame, products: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per id on no dimension row: lines, quantity and order-date range."""
+    orphans = key_usage(lines).join(_listed_keys(products, properties), ["kind", "id"], "left_anti")
+    return orphans.withColumnRenamed("id", "missing_id")
+
+
+def repeated_keys(lines: DataFrame, products: DataFrame, properties: DataFrame) -> DataFrame:
+    """Dimension keys on two or more rows and the extra rows they add to a join."""
+    repeated = _listed_keys(products, properties).where(F.col("copies") >= 2)
+    used = repeated.join(key_usage(lines), ["kind", "id"], "left").select(
+        F.when(F.col("kind") == "product", "products").otherwise("properties").alias("dimension"),
+        F.col("id").alias("key_value"),
         "copies",
-        F.coalesce("affected_lines", F.lit(0)).alias("affected_lines"),
+        F.coalesce("lines", F.lit(0)).alias("affected_lines"),
     )
-    return joined.withColumn("extra_rows", F.col("affected_lines") * (F.col("copies") - 1))
+    return used.withColumn("extra_rows", F.col("affected_lines") * (F.col("copies") - 1))
 
 
 def quantity_outliers(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -74,9 +74,7 @@ FROM order_details GROUP BY line_id HAVING COUNT(*) >= 2"""
 def orphan_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines per product or property id missing from its dimension."""
     t = star_inputs(spark, base_dir)
-    return quality.orphan_lines(t.order_lines, t.products, "product_id", "product").unionByName(
-        quality.orphan_lines(t.order_lines, t.properties, "property_id", "property")
-    )
+    return quality.orphan_lines(t.order_lines, t.products, t.properties)
 
 
 ORPHAN_LINES_REPORT_SQL = """
@@ -122,9 +120,7 @@ FROM s"""
 def dimension_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimension keys listed more than once and the rows they add to the star join."""
     t = star_inputs(spark, base_dir)
-    return quality.repeated_keys(t.order_lines, t.products, "product_id", "products").unionByName(
-        quality.repeated_keys(t.order_lines, t.properties, "property_id", "properties")
-    )
+    return quality.repeated_keys(t.order_lines, t.products, t.properties)
 
 
 DIMENSION_KEY_CHECK_SQL = """
