@@ -99,52 +99,56 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def key_usage(lines: DataFrame) -> DataFrame:
-    """Lines, quantity and order dates under every product id and every property id, in one pass.
+def orphan_lines(lines: DataFrame, products: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per id on no dimension row: lines, quantity and order-date range.
 
-    Each task combines its lines per id first, so what is shuffled and later
-    joined has the size of the dimensions.
+    One pass looks both ids of a line up; only lines that miss one are grouped.
     """
-    keys = F.array(
-        *[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("product", "property")]
+    checked = lines.join(_known_keys(products, "product_id", "_known_product"), "product_id", "left").join(
+        _known_keys(properties, "property_id", "_known_property"), "property_id", "left"
     )
-    return (
-        lines.select("quantity", "order_date", F.inline(keys))
-        .where(F.col("id").isNotNull())
-        .groupBy("kind", "id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    missing = {
+        kind: F.col(f"{kind}_id").isNotNull() & F.col(f"_known_{kind}").isNull() for kind in ("product", "property")
+    }
+    found = F.array(
+        *[
+            F.when(missed, F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("missing_id")))
+            for kind, missed in missing.items()
+        ]
     )
-
-
-def _listed_keys(products: DataFrame, properties: DataFrame) -> DataFrame:
-    """How many rows each dimension has for each of its ids."""
-    ids = products.select(F.lit("product").alias("kind"), F.col("product_id").alias("id")).unionAll(
-        properties.select(F.lit("property"), "property_id")
+    orphans = checked.where(missing["product"] | missing["property"]).select(
+        "quantity", "order_date", F.inline(F.array_compact(found))
+    )
+    return orphans.groupBy("kind", "missing_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
-    return ids.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("copies"))
-
-
-def orphan_lines(lines: DataFrame, products: DataFrame, properties: DataFrame) -> DataFrame:
-    """Per id on no dimension row: lines, quantity and order-date range."""
-    orphans = key_usage(lines).join(_listed_keys(products, properties), ["kind", "id"], "left_anti")
-    return orphans.withColumnRenamed("id", "missing_id")
 
 
 def repeated_keys(lines: DataFrame, products: DataFrame, properties: DataFrame) -> DataFrame:
-    """Dimension keys on two or more rows and the extra rows they add to a join."""
-    repeated = _listed_keys(products, properties).where(F.col("copies") >= 2)
-    used = repeated.join(key_usage(lines), ["kind", "id"], "left").select(
-        F.when(F.col("kind") == "product", "products").otherwise("properties").alias("dimension"),
-        F.col("id").alias("key_value"),
-        "copies",
-        F.coalesce("lines", F.lit(0)).alias("affected_lines"),
+    """Dimension keys on two or more rows and the extra rows they add to a join.
+
+    Lines are counted under both their ids in one pass, and combined per id in each
+    task, so what is shuffled and joined has the size of the dimensions.
+    """
+    places = [("products", "product_id"), ("properties", "property_id")]
+    both = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(key).alias("key_value")) for name, key in places])
+    used = lines.select(F.inline(both)).groupBy("dimension", "key_value").agg(F.count(F.lit(1)).alias("_lines"))
+    ids = products.select(F.lit("products").alias("dimension"), F.col("product_id").alias("key_value")).unionAll(
+        properties.select(F.lit("properties"), "property_id")
+    )
+    repeated = (
+        ids.where(F.col("key_value").isNotNull())
+        .groupBy("dimension", "key_value")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+    counted = repeated.join(used, ["dimension", "key_value"], "left").select(
+        "dimension", "key_value", "copies", F.coalesce("_lines", F.lit(0)).alias("affected_lines")
     )
-    return used.withColumn("extra_rows", F.col("affected_lines") * (F.col("copies") - 1))
+    return counted.withColumn("extra_rows", F.col("affected_lines") * (F.col("copies") - 1))
 
 
 def quantity_outliers(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
