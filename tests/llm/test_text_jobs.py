@@ -16,7 +16,7 @@ from tillroll.llm import queries
 from tillroll.llm.components import connected_components
 from tillroll.llm.decontamination import contained_items
 from tillroll.llm.line_dedup import clean_lines, remove_repeated_lines
-from tillroll.llm.main_text import extract_main_text
+from tillroll.llm.main_text import extract_main_text, page_text
 from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.set_join import keep_one_each, link_similar
@@ -204,6 +204,26 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<body><img class="banner" src=x><input type="checkbox" id="menu-toggle"><article>own text</article>',
+        '<html class="menu"><body class="has-sidebar sidebar"><article>own text</article></body>',
+        '<div class="no-sidebar"><article>own text</article></div>',
+        '<div id="page-sidebar"><main>own text</main><div class="ad">buy</div></div>',
+        '<p class="notice">sale<article>own text</article><div id="comments"><article>true</article></div>',
+        '<article class="post comments-open">own text<div class="comments"><article>so very true</article></div></article>',
+    ],
+)
+def test_names_of_other_elements_leave_the_article(html):
+    assert page_text(html)[0] == "own text"
+
+
+def test_names_of_other_elements_leave_unmarked_text():
+    _, words, free = page_text('<body class="has-menu"><p class="ad">buy<p>own <img class="ad">text<div class="with-sidebar">too</div>')
+    assert [word for word, may_be in zip(words, free, strict=True) if may_be] == ["own", "text", "too"]
+
+
 def test_urls_follow_listed_then_mined_rules(spark):
     # Invented addresses: those under net label the tokens that judge the others.
     urls = [f"http://h{k}.net/promo/{k}" for k in range(30)] + [f"http://h{k}.example.net/en/{k}" for k in range(30)]
