@@ -177,6 +177,12 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert all(r.containment == 1 for r in found)
 
 
+def test_later_copies_of_short_texts_go(spark):
+    texts = ["a", "a\nb", "a", "a\nb", "b\na", "a\nb\nc", "a\n", "", ""]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {k: ("", {2: 1, 3: 2}[k]) if k in (2, 3) else (text, 0) for k, text in enumerate(texts)}
+
+
 def test_later_passages_of_lines_go(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny", "b\nc\nd", "a\nb\nz", None, "", "r\nr\nr\nr\nr"]
     rows = docs(spark, texts)

@@ -1,6 +1,7 @@
 """Removal of repeated passages of lines, with built-in functions only.
 
-Every three consecutive lines form a window. A window whose lines stand
+Every three consecutive lines form a window; a shorter text is one window of all
+its lines, and so repeats only texts that equal it. A window whose lines stand
 elsewhere too keeps its first occurrence, by document id and line; the lines
 that later occurrences cover are merged and removed. Single lines that recur in
 other surroundings, such as headings, stay.
@@ -15,24 +16,28 @@ WINDOW_LINES = 3
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """doc_id, line and a 128-bit key for every window of three lines."""
-    hashed = docs.select(
+    """doc_id, first line and a 128-bit key for every window of three lines.
+
+    The window of a shorter text ends with it and so begins at a negative line;
+    an empty text has none.
+    """
+    hashed = docs.where("text <> ''").select(
         "doc_id",
         F.transform(
             F.split("text", "\n", -1),
             lambda line: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")),
         ).alias("lines"),
-    ).where(F.size("lines") >= WINDOW_LINES)
+    )
     return hashed.select(
         "doc_id",
-        F.posexplode(
+        F.explode(
             F.expr(
-                "transform(sequence(0, size(lines) - 3), i -> struct("
-                "xxhash64(lines[i].a, lines[i + 1].a, lines[i + 2].a) as a,"
-                "xxhash64(lines[i].b, lines[i + 1].b, lines[i + 2].b) as b))"
+                "transform(sequence(least(0, size(lines) - 3), size(lines) - 3), i -> struct(i as line,"
+                "xxhash64(get(lines, i).a, get(lines, i + 1).a, lines[i + 2].a) as a,"
+                "xxhash64(get(lines, i).b, get(lines, i + 1).b, lines[i + 2].b) as b))"
             )
-        ).alias("line", "key"),
-    ).select("doc_id", "line", "key.a", "key.b")
+        ).alias("window"),
+    ).select("doc_id", "window.*")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     later = windows.join(first, ["a", "b"]).where(place > F.col("first"))
     starts = later.groupBy("doc_id").agg(F.collect_set("line").alias("starts"))
     covered = F.array_sort(
-        F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WINDOW_LINES - 1))))
+        F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(F.greatest(s, F.lit(0)), s + WINDOW_LINES - 1))))
     )
     return starts.select("doc_id", covered.alias("covered"))
 
@@ -71,12 +76,12 @@ def _without_covered(docs: DataFrame, id_column: str, text_column: str) -> DataF
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents without the lines that repeat an earlier passage of three lines or more.
+    """Documents without the lines that repeat an earlier passage of three lines or more, or an earlier shorter text.
 
     Returns doc_id, text, n_lines (before) and n_removed for every document.
     Lines end at line feeds and compare byte by byte, empty ones too. A null
-    text stays null with 0 lines; a text of fewer than three lines stays whole;
-    a text that is all repeats becomes empty. Ids must be unique and not null,
+    text stays null with 0 lines; a text of fewer than three lines goes
+    if an earlier one equals it; a text that is all repeats becomes empty. Ids must be unique and not null,
     since they order occurrences; rows with a null id come back unchanged.
     Columns beside id and text are left out.
     """
