@@ -177,6 +177,15 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert all(r.containment == 1 for r in found)
 
 
+def test_shortest_benchmark_items_are_found_in_long_documents(spark):
+    rng = random.Random(5)
+    items = [" ".join(rng.choices(WORDS, k=5 + k % 3)) for k in range(150)]
+    texts = [" ".join([*rng.choices(WORDS, k=200), item, *rng.choices(WORDS, k=200)]) for item in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contained_items(docs(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(150)}
+
+
 def test_later_copies_of_short_texts_go(spark):
     texts = ["a", "a\nb", "a", "a\nb", "b\na", "a\nb\nc", "a\n", "", ""]
     got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs(spark, texts)).collect()}

@@ -5,7 +5,8 @@ document. Items are therefore partitioned by size, and for each size a document
 is seen as overlapping windows of about twice that size: an item that a document
 holds lies whole in one of them and makes up much of it. Windows that share a
 signature value with an item are candidates; each is verified by the exact
-share of the item's shingles that the document holds.
+share of the item's shingles that the document holds. The shortest items drown
+even in the smallest window and are looked up by their shingles.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from tillroll.llm.words import mix, shingle_hashes, slices
 
 #: Shingles in the smallest window block; size classes double from here.
 BASE_BLOCK = 8
-#: Hash functions: one held at the threshold is missed with a chance below 1 in 500, a whole one below 1 in 5,000.
+#: Items of up to so many shingles are candidates wherever one of these stands.
+FEW = 3
+#: Hash functions, for longer items: one held at the threshold is missed with a chance below 1 in 500, a whole one below 1 in 5,000.
 SIGNATURE = 32
 #: Characters of benchmark text compared in one pass over the documents.
 PASS_CHARS = 20_000_000
@@ -31,17 +34,22 @@ _SALTS = mix(np.arange(1, SIGNATURE + 1, dtype=_U) * _U(0xD6E8FEB86659FD93)) | _
 
 
 class ItemIndex:
-    """Signatures of a bounded set of items, partitioned by size."""
+    """A bounded set of items: the shingles of the shortest, and the others' signatures, partitioned by size."""
 
     def __init__(self, ids: list[int], texts: list[str | None], shingle: int):
         runs, bounds = shingle_hashes(pa.array(texts, pa.string()), shingle)
         self.sets = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.ids = ids
-        sizes = np.array([len(s) for s in self.sets])
+        sizes = np.array([len(s) for s in self.sets], np.int64)
+        few = np.flatnonzero((sizes > 0) & (sizes <= FEW))
+        held = np.concatenate([np.zeros(0, _U), *(self.sets[i] for i in few)])
+        order = np.argsort(held)
+        self.few = (np.repeat(few, sizes[few])[order], held[order], np.zeros(1 << 16, bool))
+        self.few[2][held >> _U(48)] = True
         level = np.ceil(np.log2(np.maximum(sizes, 1) / BASE_BLOCK)).clip(0).astype(int)
         self.classes = {}
-        for k in sorted(set(level[sizes > 0].tolist())):
-            members = np.flatnonzero((level == k) & (sizes > 0))
+        for k in sorted(set(level[sizes > FEW].tolist())):
+            members = np.flatnonzero((level == k) & (sizes > FEW))
             least = np.array([[(self.sets[i] * salt).min() for i in members] for salt in _SALTS])
             order = np.argsort(least, axis=1)
             ranked = np.take_along_axis(least, order, axis=1)
@@ -51,11 +59,19 @@ class ItemIndex:
             self.classes[k] = (members[order], ranked, marks)
 
     def candidates(self, runs: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
-        """(document row, item) pairs with a window that shares a signature value."""
+        """(document row, item) pairs that share a short item's shingle, or a signature value in some window."""
+        found = set()
+        members, held, marks = self.few
+        if len(held):
+            maybe = np.flatnonzero(marks[runs >> _U(48)])
+            low, high = (np.searchsorted(held, runs[maybe], side=side) for side in ("left", "right"))
+            owner = np.searchsorted(bounds, maybe, side="right") - 1
+            for row, a, b in zip(owner[high > low], low[high > low], high[high > low], strict=True):
+                found.update((int(row), int(i)) for i in members[a:b])
         blocks = -(-np.diff(bounds) // BASE_BLOCK)
         rows = np.repeat(np.arange(len(blocks)), blocks)
-        if not len(rows):
-            return set()
+        if not len(rows) or not self.classes:
+            return found
         place = np.arange(len(rows)) - (np.cumsum(blocks) - blocks)[rows]
         starts = bounds[rows] + place * BASE_BLOCK
         levels = [(starts, rows, rows[1:] == rows[:-1])]
@@ -63,7 +79,6 @@ class ItemIndex:
             heads = np.flatnonzero(place % 2 == 0)
             rows, place = rows[heads], place[heads] // 2
             levels.append((heads, rows, rows[1:] == rows[:-1]))
-        found = set()
         for m, salt in enumerate(_SALTS):
             least = runs * salt
             for k, (heads, owner, same) in enumerate(levels):
@@ -122,7 +137,7 @@ def contained_items(
         def verified(held: ItemIndex, part: pa.RecordBatch) -> pa.RecordBatch:
             runs, bounds = shingle_hashes(part.column(1), shingle)
             out: list[tuple[int, int, int, int]] = []
-            for row, item in sorted(held.candidates(runs, bounds)) if held.classes else ():
+            for row, item in sorted(held.candidates(runs, bounds)):
                 own = held.sets[item]
                 n_found = int(np.isin(own, runs[bounds[row] : bounds[row + 1]]).sum())
                 if n_found >= threshold * len(own):
