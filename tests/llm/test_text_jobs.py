@@ -239,6 +239,21 @@ def test_names_of_other_elements_leave_unmarked_text():
     assert [word for word, may_be in zip(words, free, strict=True) if may_be] == ["own", "text", "too"]
 
 
+def main_texts(spark, pages):
+    rows = [(k, "http://site.example/x", html) for k, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_copies_and_quotations_stay_on_unmarked_pages(spark):
+    rng = random.Random(6)
+    copied, quoted, *own = (" ".join(rng.choices(WORDS, k=k)) for k in (120, 30, *[60] * 12))
+    menus = [" ".join(rng.choices(WORDS, k=12)) for _ in range(4)]
+    texts = [f"{copied} date {k}" for k in range(4)] + [f"{own[k]} {quoted} {own[k + 1]}" for k in (0, 2)] + own[4:]
+    pages = [f"<div>{menus[k % 4]}</div><p>{text}</p>" for k, text in enumerate(texts)]
+    assert main_texts(spark, pages) == texts
+
+
 def test_urls_follow_listed_then_mined_rules(spark):
     # Invented addresses: those under net label the tokens that judge the others.
     urls = [f"http://h{k}.net/promo/{k}" for k in range(30)] + [f"http://h{k}.example.net/en/{k}" for k in range(30)]
