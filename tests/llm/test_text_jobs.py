@@ -254,6 +254,15 @@ def test_copies_and_quotations_stay_on_unmarked_pages(spark):
     assert main_texts(spark, pages) == texts
 
 
+def test_boilerplate_inside_articles_goes(spark):
+    rng = random.Random(7)
+    notice, copied, *own = (" ".join(rng.choices(WORDS, k=k)) for k in (20, 90, *[50] * 6))
+    texts = own + [f"{copied} date {k}" for k in range(5)]
+    links = f"<nav>{own[0]}</nav>"
+    pages = [f"{links}<article><p>{text}</p><div class='x'>{notice}</div></article><footer>{k}</footer>" for k, text in enumerate(texts)]
+    assert main_texts(spark, pages) == texts
+
+
 def test_urls_follow_listed_then_mined_rules(spark):
     # Invented addresses: those under net label the tokens that judge the others.
     urls = [f"http://h{k}.net/promo/{k}" for k in range(30)] + [f"http://h{k}.example.net/en/{k}" for k in range(30)]
