@@ -82,6 +82,28 @@ def merkle_manifest(rows: DataFrame, group: str, key: str, leaf: str, *carried:
     return _unfold(blocks.join(paths, ["tree", "block"]), "subroot", "root").select("inner.*", "subroot", "root", "path")
 
 
+def verify_copy(rows: DataFrame, group: str, key: str, columns: tuple[str, ...], copied: dict[str, str]) -> DataFrame:
+    """Whether each row of a table's copy still leads to the table's root.
+
+    columns are the values that count, in order; copied names the columns that hold the
+    copy's values of some of them. The manifest is built on the table itself. Returns
+    key, leaf, subroot, root, proof_sha256 (a digest of all sibling hashes), folded_root
+    (where the copy's row leads) and verified.
+    """
+    own = row_digest(*(F.col(name) for name in columns))
+    copy = row_digest(*(F.col(copied.get(name, name)) for name in columns))
+    leaves = stored(rows.select(key, group, own.alias("leaf"), copy.alias("copy")), "leaves")
+    found = merkle_manifest(leaves, group, key, "leaf", "copy")
+    return found.select(
+        key,
+        "leaf",
+        "subroot",
+        "root",
+        digest(F.array_join(proof_siblings(F.col("path")), "")).alias("proof_sha256"),
+        folded_root(F.col("copy"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _with_position(rows: DataFrame, *order: str) -> DataFrame:
     """The rows with their 0-based place in the order, numbered by a distributed sort."""
     seats = stored(rows.orderBy(*order).withColumn("seat", F.monotonically_increasing_id()), "sorted")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +14,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontamination import contained_items
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.main_text import extract_main_text
-from tillroll.llm.merkle import digest, folded_root, merkle_manifest, proof_siblings, row_digest
 from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.set_join import link_similar
 from tillroll.llm.substring_dedup import remove_repeats
-from tillroll.llm.tables import stored
 from tillroll.llm.token_counts import section_token_counts
 from tillroll.llm.toxicity import chain_column, predict_chain, train_chain
 from tillroll.llm.url_rules import judge_urls
@@ -155,26 +152,3 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(as_text(listed), 256).alias("base_sha256"),
         as_text(F.col("spans")).alias("spans"),
     )
-
-
-def verified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's place in a Merkle manifest, and whether a copy of the table still leads to its root.
-
-    In the copy, the texts of a fifth of the documents have lost their capital letters A-Z.
-    """
-    docs = read(spark, base_dir, "documents")
-    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    in_copy = F.when(altered, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
-    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
-    leaves = docs.select(
-        "doc_id", "source", row_digest(*others, docs["text"]).alias("leaf"), row_digest(*others, in_copy).alias("copied")
-    )
-    found = merkle_manifest(stored(leaves, "leaves"), "source", "doc_id", "leaf", "copied")
-    return found.select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        "root",
-        digest(F.array_join(proof_siblings(F.col("path")), "")).alias("proof_sha256"),
-        folded_root(F.col("copied"), F.col("path")).alias("folded_root"),
-    ).withColumn("verified", F.col("folded_root") == F.col("root"))
