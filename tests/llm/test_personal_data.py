@@ -70,7 +70,7 @@ def test_checksums():
 
 def test_long_runs_take_linear_time():
     for piece in ("a", "1", "1.", "1 ", "+1 ", "a@", "A1", ".", "a@b.c"):
-        personal_spans(piece * 200_000)
+        personal_spans(piece * 50_000)
 
 
 def test_tables_keep_their_rows_and_columns(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from duck import as_bag, run_sql
 
-from tillroll.plans import annual, averages, dashboard, growth, insights, loads, quality, ranking, shares, streams
+from tillroll.plans import annual, averages, dashboard, growth, history, insights, loads, prices, quality, ranking, shares, streams
 
 BATCH_CASES = [
     (shares.share_by_category, shares.SHARE_BY_CATEGORY_SQL),
@@ -61,6 +61,9 @@ BATCH_CASES = [
     (loads.build_sales_table, loads.BUILD_SALES_TABLE_SQL),
     (loads.write_sales_by_year, loads.WRITE_SALES_BY_YEAR_SQL),
     (loads.append_new_sales_lines, loads.APPEND_NEW_SALES_LINES_SQL),
+    (history.catalog_history, history.CATALOG_HISTORY_SQL),
+    (prices.revenue_at_listed_price, prices.REVENUE_AT_LISTED_PRICE_SQL),
+    (prices.revenue_growth_drivers, prices.REVENUE_GROWTH_DRIVERS_SQL),
     (annual.annual_sales_report, annual.ANNUAL_SALES_REPORT_SQL),
     (dashboard.dashboard_sales_cube, dashboard.DASHBOARD_SALES_CUBE_SQL),
     (insights.seasonal_index_by_category, insights.SEASONAL_INDEX_BY_CATEGORY_SQL),
