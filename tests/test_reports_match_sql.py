@@ -80,6 +80,7 @@ STREAM_CASES = [
     (streams.stream_daily_revenue_by_property, streams.STREAM_DAILY_REVENUE_BY_PROPERTY_SQL),
     (streams.stream_load_day_category_revenue, streams.STREAM_LOAD_DAY_CATEGORY_REVENUE_SQL),
     (streams.stream_late_line_monitor, streams.STREAM_LATE_LINE_MONITOR_SQL),
+    (streams.stream_silent_properties, streams.STREAM_SILENT_PROPERTIES_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ from tillroll.operators.star import sales_rows
 from tillroll.plans import quality, ranking, shares, streams
 from tillroll.sources.tables import ORDER_LINES_SCHEMA, products, properties
 from tillroll.streaming import jobs
+from tillroll.streaming.silence import close_day, start_silence_reports
 from tillroll.streaming.source import order_line_stream
 from tillroll.streaming.tables import Snapshots, UpsertLog
 
@@ -77,7 +78,7 @@ def test_first_copies_across_restarts(spark, small_dir, folder):
     _run_in_stages(
         folder, small_dir, lambda landing: jobs.start_first_copies(_stream(spark, landing), UpsertLog(out, ["line_id"]), ck)
     )
-    got = spark.read.parquet(out).select(ORDER_LINES_SCHEMA.names)
+    got = jobs.first_copies(spark, UpsertLog(out, ["line_id"]))
     _, expected = run_sql(small_dir, quality.DEDUPE_ORDER_LINES_SQL)
     assert as_bag(got.collect()) == as_bag(expected)
 
@@ -182,13 +183,18 @@ def _line(line_id, loaded, order_date=dt.date(2016, 12, 30), quantity=1, order_i
     return (line_id, order_id, order_date, 1, 1, quantity, loaded)
 
 
-def _land(landing, number, rows):
+def _land(landing, number, rows, written=None):
+    """Writes a file that is a second younger than the one before, or of the given age."""
     os.makedirs(landing, exist_ok=True)
     names = ORDER_LINES_SCHEMA.names
     table = pa.table({n: [r[k] for r in rows] for k, n in enumerate(names)})
     kinds = {"quantity": pa.int32(), "loaded_at": pa.timestamp("us", "UTC")}
     table = pa.table({n: table[n].cast(kinds.get(n, table[n].type)) for n in names})
-    pq.write_table(table, os.path.join(landing, f"lines-{number:03d}.parquet"))
+    path = os.path.join(landing, f"lines-{number:03d}.parquet")
+    pq.write_table(table, path)
+    # Streams take files in the order of these times; files written at once may share one.
+    seconds = 1_500_000_000 + (number if written is None else written)
+    os.utime(path, (seconds, seconds))
 
 
 def _at(day, hour=0):
@@ -208,6 +214,19 @@ def test_first_copies_are_earliest_and_a_repeated_batch_adds_nothing(spark, fold
     run()
     got = spark.read.parquet(table.path).collect()
     assert sorted((r.line_id, r.quantity) for r in got) == [(1, 30), (2, 70)]
+    # An earlier copy that arrives last takes the place of the stored one.
+    _land(landing, 2, [_line(1, _at(1, 1), quantity=10), _line(2, _at(1, 7), quantity=70), _line(3, _at(1, 9), quantity=90)])
+    run()
+    got = jobs.first_copies(spark, table).collect()
+    assert sorted((r.line_id, r.quantity, r.loaded_at.hour) for r in got) == [(1, 10, 1), (2, 70, 7), (3, 90, 9)]
+
+
+def test_first_copies_with_files_of_one_time(spark, folder):
+    landing, table = f"{folder}/landing", UpsertLog(f"{folder}/firsts", ["line_id"])
+    for number, day in enumerate((9, 1, 5)):
+        _land(landing, number, [_line(1, _at(day), quantity=day)], written=0)
+    jobs.start_first_copies(_stream(spark, landing), table, f"{folder}/ck").awaitTermination()
+    assert [r.quantity for r in jobs.first_copies(spark, table).collect()] == [1]
 
 
 def test_late_bad_lines_are_quarantined(spark, small_dir, folder):
@@ -240,6 +259,38 @@ def test_days_close_and_are_corrected(spark, folder):
     assert closed() == [(1, 2), (2, 1), (9, 1)]
 
 
+def test_silence_reports_resume(spark, small_dir, folder):
+    closed = f"{folder}/closed"
+
+    def start(landing):
+        lines = _stream(spark, landing).unionByName(order_line_stream(spark, closed))
+        return start_silence_reports(lines, f"{folder}/out", f"{folder}/ck")
+
+    close_day(spark, closed, None)
+    _run_in_stages(folder, small_dir, start)
+    table = pq.read_table(os.path.join(small_dir, "order_details.parquet"))
+    close_day(spark, closed, pc.max(table["loaded_at"]).as_py().date())
+    start(f"{folder}/landing").awaitTermination()
+    _, expected = run_sql(small_dir, streams.STREAM_SILENT_PROPERTIES_SQL)
+    assert expected and as_bag(spark.read.parquet(f"{folder}/out").collect()) == as_bag(expected)
+
+
+def test_a_silent_property_is_reported_once_by_others_lines(spark, folder):
+    landing = f"{folder}/landing"
+    lines = lambda property_id, days: [(k, 1, _at(k).date(), 1, property_id, 1, _at(k, 12)) for k in days]
+
+    def reports():
+        start_silence_reports(_stream(spark, landing), f"{folder}/out", f"{folder}/ck").awaitTermination()
+        return [(r.property_id, r.last_order_day.day, r.reported_on.day, r.usual_gap) for r in spark.read.parquet(f"{folder}/out").collect()]
+
+    _land(landing, 0, lines(1, range(1, 6)) + lines(2, range(1, 11)))
+    assert reports() == []
+    _land(landing, 1, lines(2, range(11, 14)))
+    assert reports() == [(1, 5, 11, 1.0)]
+    _land(landing, 2, lines(2, range(14, 20)))
+    assert reports() == [(1, 5, 11, 1.0)]
+
+
 def test_months_keep_lines_within_the_lateness(spark, small_dir, folder):
     landing = f"{folder}/landing"
     days = ((3, 1), (1, 31), (9, 1), (9, 2), (1, 5), (9, 3))

@@ -22,9 +22,10 @@ from tillroll.plans.quality import DEDUPE_ORDER_LINES_SQL, VALIDATE_ORDER_LINES_
 from tillroll.plans.ranking import TOP_PRODUCTS_PER_CATEGORY_SQL
 from tillroll.plans.shares import SHARE_BY_CATEGORY_SQL
 from tillroll.plans.sqltext import SALES_CTE
-from tillroll.sources.tables import ORDER_LINES, ORDER_LINES_SCHEMA, products, properties
+from tillroll.sources.tables import ORDER_LINES, order_lines, products, properties
 from tillroll.streaming import jobs
-from tillroll.streaming.source import order_table_stream
+from tillroll.streaming.silence import REPORT_SCHEMA, close_day, start_silence_reports
+from tillroll.streaming.source import order_line_stream, order_table_stream
 from tillroll.streaming.tables import Snapshots, UpsertLog
 from tillroll.workspace import run_folder
 
@@ -76,7 +77,7 @@ def stream_dedupe_order_lines(
     paths = paths or StreamPaths.new(spark, "stream_first_copies")
     table = UpsertLog(paths.output, ["line_id"])
     _run(jobs.start_first_copies(_lines(spark, base_dir), table, paths.checkpoint, trigger))
-    return spark.read.schema(ORDER_LINES_SCHEMA).parquet(paths.output).select(ORDER_LINES_SCHEMA.names)
+    return jobs.first_copies(spark, table)
 
 
 def stream_quarantine_bad_lines(
@@ -262,3 +263,38 @@ SELECT load_day, CAST(COUNT(*) AS BIGINT) AS lines,
        CAST(COUNT(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS undated_lines,
        CAST(MAX(load_day - order_date) AS INTEGER) AS max_delay_days
 FROM d GROUP BY 1"""
+
+
+def stream_silent_properties(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Report each property once when it misses its usual order rhythm.
+
+    When the input is used up, its last day is closed too, and the job goes on from its checkpoint.
+    """
+    paths = paths or StreamPaths.new(spark, "stream_silence")
+    closed = f"{paths.output}_closed_days"
+    last_day = order_lines(spark, base_dir).agg(F.max(utc_date(F.col("loaded_at")))).first()[0]
+    for day in (None, last_day):
+        close_day(spark, closed, day)
+        lines = _lines(spark, base_dir).unionByName(order_line_stream(spark, closed))
+        _run(start_silence_reports(lines, f"{paths.output}/reports", paths.checkpoint, trigger))
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{paths.output}/reports")
+
+
+STREAM_SILENT_PROPERTIES_SQL = """
+WITH order_days AS (
+    SELECT property_id, order_date, min(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) AS known
+    FROM order_details WHERE order_date IS NOT NULL GROUP BY ALL),
+changes AS (
+    SELECT property_id, known, count(*) AS n, min(order_date) AS a, max(order_date) AS b FROM order_days GROUP BY ALL),
+states AS (
+    SELECT property_id, known, sum(n) OVER w AS n, min(a) OVER w AS a, max(b) OVER w AS b,
+        coalesce(lead(known) OVER (PARTITION BY property_id ORDER BY known) - 1,
+            (SELECT max(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) FROM order_details)) AS until
+    FROM changes WINDOW w AS (PARTITION BY property_id ORDER BY known)),
+silent AS (
+    SELECT *, greatest(known, b + 3 + CAST(3 * (b - a) // (n - 1) AS INTEGER)) AS reported_on FROM states WHERE n >= 5)
+SELECT property_id, b AS last_order_day, min(reported_on) AS reported_on,
+    arg_min(CAST(b - a AS DOUBLE) / (n - 1), reported_on) AS usual_gap
+FROM silent WHERE reported_on <= until GROUP BY property_id, b"""

@@ -54,33 +54,47 @@ def start_sales_enrichment(
 def start_first_copies(
     lines: DataFrame, output: UpsertLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append each line id once, its earliest copy, across batches and restarts.
-
-    The state store keeps, per line id, the times of the first and the latest
-    batch that held it. Where they are equal the id is new, and its earliest copy
-    is written; no earlier output is read. A batch run again after a failure has
-    its old time and replaces its own output.
-
-    Lines are expected in loaded_at order, as the landing folder delivers
-    them, so the first batch that holds a line id holds its earliest copy.
+    """Write each line id's earliest copy, across batches and restarts; read with first_copies.
+
+    The state store keeps, per line id, the earliest copy and the times of the
+    batches that brought it, and that brought the first and latest copy. A copy is
+    written when the current batch brought it: for a new id, or, marked as a
+    replacement, when an earlier copy arrives after a later one. So the order in which
+    files are taken doesn't matter. No earlier output is read. A batch run again after
+    a failure has its old time and replaces its own output.
     """
-    others = [c for c in ORDER_LINE_COLUMNS if c != "line_id"]
+    others = [c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "loaded_at")]
     seen = (
         lines.withColumn("_batch_time", F.current_timestamp())
         .groupBy("line_id")
         .agg(
             F.min("_batch_time").alias("_first_seen"),
             F.max("_batch_time").alias("_last_seen"),
+            # Of equal copies, the one that came first is kept.
+            F.min(F.struct("loaded_at", "_batch_time")).alias("_earliest"),
             *(F.min_by(c, "loaded_at").alias(c) for c in others),
         )
+        .withColumn("loaded_at", F.col("_earliest.loaded_at"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        output.write(batch.where("_first_seen = _last_seen").select(*ORDER_LINE_COLUMNS), batch_id)
+        brought = batch.where("_earliest._batch_time = _last_seen")
+        output.write(brought.select(*ORDER_LINE_COLUMNS, F.expr("_first_seen <> _last_seen").alias("replaces")), batch_id)
 
     return _start(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
+def first_copies(spark: SparkSession, written: UpsertLog) -> DataFrame:
+    """The order lines that start_first_copies has written: one row per line id.
+
+    Only ids with a replacement, which are few, are compared across batches.
+    """
+    log = spark.read.parquet(written.path)
+    replaced = log.where("replaces").select("line_id").distinct()
+    settled = log.join(replaced, "line_id", "left_anti").select(*ORDER_LINE_COLUMNS)
+    return settled.unionAll(written.newest(log.join(replaced, "line_id", "left_semi")).select(*ORDER_LINE_COLUMNS))
+
+
 # --- validation ----------------------------------------------------------------------
 
 def start_validation(

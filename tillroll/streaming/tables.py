@@ -40,6 +40,10 @@ class UpsertLog:
             if schema is None:
                 raise
             return spark.createDataFrame([], schema)
+        return self.newest(log)
+
+    def newest(self, log: DataFrame) -> DataFrame:
+        """The newest of the given rows of the log for every key."""
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         newest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
