@@ -5,7 +5,23 @@ from __future__ import annotations
 import pytest
 from duck import as_bag, run_sql
 
-from tillroll.plans import annual, averages, dashboard, growth, history, insights, loads, prices, quality, ranking, shares, streams
+from tillroll.plans import (
+    annual,
+    averages,
+    catalog_review,
+    dashboard,
+    growth,
+    history,
+    insights,
+    loads,
+    prices,
+    quality,
+    ranking,
+    shares,
+    streams,
+    suggestions,
+    totals,
+)
 
 BATCH_CASES = [
     (shares.share_by_category, shares.SHARE_BY_CATEGORY_SQL),
@@ -62,6 +78,9 @@ BATCH_CASES = [
     (loads.write_sales_by_year, loads.WRITE_SALES_BY_YEAR_SQL),
     (loads.append_new_sales_lines, loads.APPEND_NEW_SALES_LINES_SQL),
     (history.catalog_history, history.CATALOG_HISTORY_SQL),
+    (catalog_review.catalog_change_preview, catalog_review.CATALOG_CHANGE_PREVIEW_SQL),
+    (suggestions.order_sequences, suggestions.ORDER_SEQUENCES_SQL),
+    (totals.incremental_sales_totals, totals.INCREMENTAL_SALES_TOTALS_SQL),
     (prices.revenue_at_listed_price, prices.REVENUE_AT_LISTED_PRICE_SQL),
     (prices.revenue_growth_drivers, prices.REVENUE_GROWTH_DRIVERS_SQL),
     (annual.annual_sales_report, annual.ANNUAL_SALES_REPORT_SQL),

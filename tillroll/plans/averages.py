@@ -14,7 +14,7 @@ from tillroll.functions import exact_mean
 from tillroll.operators.averages import mean_revenue
 from tillroll.operators.positions import add_position
 from tillroll.operators.segment import check_segment, segment_is_bounded
-from tillroll.plans.sales import read_sales
+from tillroll.plans.sales import dimensions_fit, read_sales
 from tillroll.plans.sqltext import SALES_CTE, mean_sql
 
 
@@ -55,7 +55,7 @@ def segment_avg_revenue(
     """
     sales = read_sales(spark, base_dir)
     check_segment(sales, segment)
-    return _ranked(mean_revenue(sales, [segment], orders=True), segment, segment_is_bounded(segment))
+    return _ranked(mean_revenue(sales, [segment], orders=True), segment, segment_is_bounded(segment) and dimensions_fit(spark, base_dir))
 
 
 def _avg_sql(key_select: str, key: str, orders: bool = False) -> str:

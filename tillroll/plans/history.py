@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,50 +14,32 @@ from tillroll.operators.history import add_version, begin_history, rows_on
 from tillroll.plans.loads import LOAD_PRODUCTS_CSV_SQL
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import PRODUCT_FILE_LINES, products, read_table
+from tillroll.sources.versions import VersionedTable
 from tillroll.workspace import run_folder
 
 #: Day from which the incoming product file holds, unless the caller names files and days.
 INCOMING_FROM = dt.date(2017, 7, 1)
-_LOG_SCHEMA = "step int, valid_from date, content string, folder string"
 
 
 class CatalogHistory:
     """A stored history of the product catalog that grows by one file at a time.
 
     Each file writes the whole history, which is as large as the catalog and its
-    changes, to a new folder, then adds a line to the log. Readers follow the log, so
-    they never see half a file, and an interrupted load can simply be repeated. A file
-    that was loaded before for the same day changes nothing.
+    changes. A file that was loaded before for the same day changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-
-    def _store(self, history: DataFrame, step: int, day: dt.date | None, content: str) -> DataFrame:
-        folder = f"history/{step}-{uuid.uuid4().hex[:12]}"
-        stored = write_parquet(history, f"{self.path}/{folder}")
-        self.spark.createDataFrame([(step, day, content, folder)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
-        return stored
+        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, self.path)
 
     def begin(self, catalog: DataFrame) -> None:
         """Stores the catalog before any file, unless a history is there already."""
-        if self._log().isEmpty():
-            self._store(begin_history(catalog), 0, None, "")
+        if not self.table.steps():
+            self.table.store(begin_history(catalog), "")
 
     def read(self) -> DataFrame:
         """Every product version with its validity period."""
-        newest = self._log().orderBy(F.desc("step")).first()
-        if newest is None:
-            raise ValueError(f"no catalog history in {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{newest['folder']}")
+        return self.table.read()
 
     def catalog_on(self, day: dt.date) -> DataFrame:
         """The product catalog of one day, in the columns of the product table."""
@@ -70,17 +51,16 @@ class CatalogHistory:
         Files must come in the order of their days, since a period can't begin before the one it follows.
         """
         content = lines.agg(F.count("*"), F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))).first()
-        content = ":".join(map(str, content))
-        loaded = self._log().collect()  # one row per file
-        if any(row["valid_from"] == day and row["content"] == content for row in loaded):
+        label = " ".join(map(str, (day, *content)))
+        loaded = [step["label"] for step in self.table.steps()]
+        if label in loaded:
             return
-        latest = max((row["valid_from"] for row in loaded if row["valid_from"]), default=day)
-        if day < latest:
+        latest = max(loaded).split(" ")[0]
+        if day.isoformat() < latest:
             raise ValueError(f"a file for {day} can't follow one for {latest}")
-        step = 1 + max(row["step"] for row in loaded)
         valid, invalid = parse_product_lines(lines)
-        write_parquet(invalid, f"{self.path}/quarantine/{step}-{uuid.uuid4().hex[:12]}")
-        self._store(add_version(self.read(), valid, "product_id", day), step, day, content)
+        write_parquet(invalid, f"{self.path}/quarantine/{len(loaded)}-{uuid.uuid4().hex[:12]}")
+        self.table.store(add_version(self.read(), valid, "product_id", day), label)
 
 
 def catalog_history(

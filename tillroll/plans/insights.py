@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import month_start
 from tillroll.operators.approx import distinct_estimate, heavy_hitters, median_estimate
 from tillroll.operators.clusters import category_counts, category_mix, dominant_category, mix_segments
+from tillroll.operators.levels import level_shifts
 from tillroll.operators.sizing import bounded_broadcast
 from tillroll.operators.star import sales_rows
 from tillroll.operators.trends import linear_forecast, order_day_gaps, seasonal_index
-from tillroll.plans.sales import read_sales
+from tillroll.plans.sales import order_date_span, read_sales
 from tillroll.plans.sqltext import SALES_CTE, mean_sql
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import order_lines, properties, star_inputs
@@ -159,3 +163,14 @@ _SEGMENT_SCHEMA = (
     "property_id bigint, property_city string, property_state string, lines bigint, "
     "revenue decimal(38,2), dominant_category string, dominant_share double, segment int"
 )
+
+
+def revenue_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a category's revenue moved to a lasting new level, apart from its season."""
+    first, last = order_date_span(spark, base_dir)
+    sales = read_sales(spark, base_dir, with_properties=False).where("order_date is not null")
+    monthly = sales.groupBy("product_category", month_start(F.col("order_date")).alias("month")).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")
+    )
+    today = dt.date.today()  # for a table without any date, whose series are empty anyway
+    return level_shifts(monthly, first or today, last or today)

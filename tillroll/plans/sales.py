@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import fits
 from tillroll.operators.star import SALES_COLUMNS, sales_rows
 from tillroll.sources.tables import order_lines, products, properties, table_path
 
@@ -47,6 +48,19 @@ def read_sales(
     return rows.select(*SALES_COLUMNS)
 
 
+def dimensions_fit(spark: SparkSession, base_dir: str) -> bool:
+    """Whether both dimensions are small enough for one task to number a report with a row per product or property.
+
+    False for a folder that holds a stored sales table without them.
+    """
+    try:
+        return fits(products(spark, base_dir)) and fits(properties(spark, base_dir))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def order_date_span(spark: SparkSession, base_dir: str) -> tuple[dt.date | None, dt.date | None]:
     """The first and last order date; both None without any."""
     rows, _ = lines_or_stored(spark, base_dir)

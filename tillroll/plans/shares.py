@@ -21,7 +21,7 @@ from tillroll.operators.shares import (
     share_with_total,
     share_without_total,
 )
-from tillroll.plans.sales import read_sales
+from tillroll.plans.sales import dimensions_fit, read_sales
 from tillroll.plans.sqltext import SALES_CTE, percent_sql
 
 
@@ -212,12 +212,13 @@ def segment_percentage_split(
 ) -> DataFrame:
     """Shares over a segment column chosen at call time, with no total row.
 
-    The segment value is shown as text and the null group as 'Total'. Sorted
-    by the revenue share as text, descending, then by segment.
+    The segment value is shown as text and the null group as 'Total', one row per
+    text: a value that reads 'Total' shares the row of the null group. Sorted by
+    the revenue share as text, descending, then by segment.
     """
     sales = read_sales(spark, base_dir)
     check_segment(sales, segment)
-    bounded = segment_is_bounded(segment)
+    bounded = segment_is_bounded(segment) and dimensions_fit(spark, base_dir)
     report = share_without_total(
         sales,
         [F.coalesce(F.col(segment).cast("string"), F.lit(TOTAL_LABEL)).alias("segment")],
@@ -277,6 +278,7 @@ def product_penetration(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("order_percentage").desc(),
             F.col("product_name").asc_nulls_first(),
         ],
+        bounded=dimensions_fit(spark, base_dir),
     )
 
 
