@@ -6,7 +6,8 @@ is seen as overlapping windows of about twice that size: an item that a document
 holds lies whole in one of them and makes up much of it. Windows that share a
 signature value with an item are candidates; each is verified by the exact
 share of the item's shingles that the document holds. The shortest items drown
-even in the smallest window and are looked up by their shingles.
+even in the smallest window and are looked up by their shingles; items of fewer words
+than a shingle, as a run of their words.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import mix, shingle_hashes, slices
+from tillroll.llm.words import mix, shingle_hashes, slices, word_hashes
 
 #: Shingles in the smallest window block; size classes double from here.
 BASE_BLOCK = 8
@@ -36,11 +37,20 @@ _SALTS = mix(np.arange(1, SIGNATURE + 1, dtype=_U) * _U(0xD6E8FEB86659FD93)) | _
 class ItemIndex:
     """A bounded set of items: the shingles of the shortest, and the others' signatures, partitioned by size."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], shingle: int):
-        runs, bounds = shingle_hashes(pa.array(texts, pa.string()), shingle)
+    def __init__(self, ids: list[int], texts: list[str | None], shingle: int, phrases: bool):
+        column = pa.array(texts, pa.string())
+        runs, bounds = shingle_hashes(column, shingle)
         self.sets = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.ids = ids
         sizes = np.array([len(s) for s in self.sets], np.int64)
+        # By number of words: the items that are shorter than a shingle, ordered by the hash of their words.
+        self.phrases = {}
+        n_words = np.diff(word_hashes(column)[1])
+        for size in sorted(set(n_words[(n_words > 0) & (n_words < shingle)].tolist())) if phrases else ():
+            members = np.flatnonzero(n_words == size)
+            held = shingle_hashes(column.take(pa.array(members)), size)[0]
+            self.phrases[size] = (members[np.argsort(held)], np.sort(held))
+            sizes[members] = 0
         few = np.flatnonzero((sizes > 0) & (sizes <= FEW))
         held = np.concatenate([np.zeros(0, _U), *(self.sets[i] for i in few)])
         order = np.argsort(held)
@@ -58,6 +68,18 @@ class ItemIndex:
                 marks[m, ranked[m] >> _U(48)] = True
             self.classes[k] = (members[order], ranked, marks)
 
+    def phrases_in(self, texts: pa.Array) -> set[tuple[int, int]]:
+        """(document row, item) pairs where the item's few words stand one after the other."""
+        found = set()
+        for size, (members, held) in self.phrases.items():
+            runs, bounds = shingle_hashes(texts, size)
+            low, high = (np.searchsorted(held, runs, side=side) for side in ("left", "right"))
+            at = np.flatnonzero(high > low)
+            rows = np.searchsorted(bounds, at, side="right") - 1
+            for row, a, b in set(zip(rows.tolist(), low[at].tolist(), high[at].tolist(), strict=True)):
+                found.update((row, int(item)) for item in members[a:b])
+        return found
+
     def candidates(self, runs: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """(document row, item) pairs that share a short item's shingle, or a signature value in some window."""
         found = set()
@@ -104,12 +126,14 @@ def contained_items(
     id_column: str = "doc_id",
     item_column: str = "item_id",
     text_column: str = "text",
+    phrases: bool = True,
 ) -> DataFrame:
     """Documents that hold at least `threshold` of an item's distinct word shingles.
 
     Returns doc_id, item_id, n_shingles (the item's), n_found and containment,
-    one row per document and item. Words are lower-cased; an item of fewer words
-    than a shingle is one shingle of them all and only matches such a text. Items
+    one row per document and item. Words are lower-cased. An item of fewer words
+    than a shingle counts as one shingle and is found wherever its words stand one after
+    the other; without phrases, only in a text that has no other words. Items
     or documents that are null, empty or white space match nothing. Equal items
     and repeated documents each get their rows. Other columns are left out.
 
@@ -125,7 +149,7 @@ def contained_items(
     def one_pass(number: int) -> DataFrame:
         block = (texts.where(part == number) if passes > 1 else texts).toPandas()
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex(block["item_id"].tolist(), block["text"].tolist(), shingle)
+            ItemIndex(block["item_id"].tolist(), block["text"].tolist(), shingle, phrases)
         )
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +166,7 @@ def contained_items(
                 n_found = int(np.isin(own, runs[bounds[row] : bounds[row + 1]]).sum())
                 if n_found >= threshold * len(own):
                     out.append((part.column(0)[row].as_py(), held.ids[item], len(own), n_found))
+            out += [(part.column(0)[row].as_py(), held.ids[item], 1, 1) for row, item in sorted(held.phrases_in(part.column(1)))]
             columns = zip(*out, strict=True) if out else ([], [], [], [])
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "n_shingles", "n_found"]
@@ -154,7 +179,12 @@ def contained_items(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents, all columns, that hold no item; see contained_items."""
+    """The documents, all columns, that hold no item; see contained_items.
+
+    An item of fewer words than a shingle stands in too many innocent texts to give
+    them up for it, so only a text that is nothing else goes.
+    """
+    options = {"phrases": False} | options
     key = options.get("id_column", "doc_id")
     leaked = contained_items(docs, items, **options).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaked, docs[key] == leaked["_leaked"], "left_anti")

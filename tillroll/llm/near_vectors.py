@@ -26,8 +26,9 @@ from tillroll.llm.tables import stored
 TABLES = 16
 PROJECTIONS = 10
 CELL = 2.0
-#: Vectors that one task compares.
+#: Vectors that one task compares, and rows of the similarity matrix held at once.
 GROUP_VECTORS = 20_000
+SLICE_VECTORS = 500
 
 
 @lru_cache(maxsize=8)
@@ -64,14 +65,16 @@ def cells(vectors: pa.Array, tables: int, projections: int) -> np.ndarray:
 
 
 def _first_reached(near: np.ndarray) -> np.ndarray:
-    """For every row of a symmetric link matrix, the first row it can reach."""
-    root = np.full(len(near), -1)
-    for at in range(len(near)):
+    """For every row of a symmetric link matrix, packed to bits, the first row it can reach."""
+    size = len(near)
+    root = np.full(size, -1)
+    for at in np.flatnonzero(near.any(axis=1)):
         if root[at] >= 0:
             continue
         root[at], edge = at, np.array([at])
         while len(edge):
-            edge = np.flatnonzero(near[edge].any(axis=0) & (root < 0))
+            reached = np.unpackbits(np.bitwise_or.reduce(near[edge], axis=0), count=size)
+            edge = np.flatnonzero(reached.astype(bool) & (root < 0))
             root[edge] = at
     return root
 
@@ -137,17 +140,23 @@ def link_vectors(
                 if len(members) < 2:
                     continue
                 at, unit = rows_of[members], units[members]
-                near = unit @ unit.T >= cosine
-                np.fill_diagonal(near, False)
-                linked = np.flatnonzero(near.any(axis=1))
-                if not len(linked):
-                    continue
-                near, at = near[np.ix_(linked, linked)], at[linked]
-                root = _first_reached(near)
-                near &= (block[at][:, None] != block[at]) | home[at]
-                for earlier in range(number[at[0]]):  # a pair counts in the first table where it meets
-                    near &= every[at, earlier][:, None] != every[at, earlier]
-                out.append((first[at], first[at[root]], near @ copies[at]))
+                links, n_links = np.zeros((len(at), -(-len(at) // 8)), np.uint8), np.zeros(len(at), np.int64)
+                for start in range(0, len(at), SLICE_VECTORS):
+                    near = unit[start : start + SLICE_VECTORS] @ unit.T >= cosine
+                    np.fill_diagonal(near[:, start:], False)
+                    rows, columns = near.any(axis=1), near.any(axis=0)
+                    if not rows.any():
+                        continue
+                    links[start : start + len(near)] = np.packbits(near, axis=1)
+                    own, other = at[start : start + len(near)][rows], at[columns]
+                    near = near[np.ix_(rows, columns)]
+                    near &= (block[own][:, None] != block[other]) | home[other]
+                    for earlier in range(number[at[0]]):  # a pair counts in the first table where it meets
+                        near &= every[own, earlier][:, None] != every[other, earlier]
+                    n_links[start : start + len(rows)][rows] = near @ copies[other]
+                root = _first_reached(links)
+                linked = root >= 0
+                out.append((first[at[linked]], first[at[root[linked]]], n_links[linked]))
         a, b, n = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 3
         return pa.table({"a": a, "b": b, "n": n})
 

@@ -25,6 +25,8 @@ TRAINING_ROWS = 20_000
 #: Word features per category, the most telling first.
 FEATURES = 1_000
 FOLDS = 3
+#: Log-odds of a category that no labelled document tells anything about.
+NEVER = -50.0
 #: Lengths of word beginnings used as features beside whole words, since insults come in many forms.
 PREFIXES = (4, 5, 6, 7)
 #: A beginning has a feature for each of these numbers of different words that share it.
@@ -106,9 +108,14 @@ def telling_features(rows: DataFrame, categories: tuple[str, ...]) -> dict[str,
 
 
 def _fit(rows: DataFrame, label: str, features: list[str], n_earlier: int) -> LinearModel:
-    """One regression on the sparse column x; a label with a single value gives its constant."""
+    """One regression on the sparse column x; a label with a single value gives its constant.
+
+    Without any rows nothing is known, and the category is given to no text.
+    """
     stats = rows.agg(F.count("*").alias("n"), F.sum(label).alias("hits")).first()
     n, hits = stats["n"], stats["hits"] or 0
+    if not n:
+        return LinearModel(NEVER, {}, (0.0,) * n_earlier)
     if hits in (0, n):
         odds = np.log((hits + 0.5) / (n - hits + 0.5))
         return LinearModel(float(odds), {}, (0.0,) * n_earlier)
@@ -130,7 +137,8 @@ def train_chain(
     """Fits one model per category, in order, on at most about TRAINING_ROWS labelled documents.
 
     labels holds the id and a 0/1 column per category; a null label is 0. Labels
-    without a document are ignored.
+    without a document are ignored. Without any labelled document, every category's
+    probability is practically 0.
     """
     marks = labels.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), *(F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in categories)
