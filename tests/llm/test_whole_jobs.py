@@ -12,6 +12,7 @@ import corpus_pipeline
 from tillroll.llm import near_vectors, queries
 from tillroll.llm.decontamination import contained_items, drop_contaminated
 from tillroll.llm.line_dedup import remove_repeated_lines
+from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.token_counts import section_token_counts
 from tillroll.llm.tokens import encode, load_encoding
@@ -139,3 +140,18 @@ def test_many_equal_cells_fit_in_slices(spark, monkeypatch):
     rows = [(k, [1.0, rng.random() / 50, rng.random() / 50], 5) for k in range(60)]
     got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, n_links int")).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
+
+
+@pytest.mark.parametrize("group_pages", [2_000, 20])
+def test_articles_lose_what_only_their_host_repeats(spark, group_pages):
+    rng = random.Random(3)
+    notice, common = words(rng, 15), words(rng, 15)
+    rows, want = [], {}
+    for k in range(90):
+        host, own = ("large.example", "other.example", "third.example")[max(0, k - 68) // 11], words(rng, 40)
+        text = f"{own} {common}" if k % 3 else own
+        rows.append((k, f"http://{host}/{k}", f"<article>{text}<p>{notice if k < 69 else ''}</article>", "x", True))
+        want[k] = text
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, marked boolean")
+    got = extract_main_text(pages, group_pages=group_pages).collect()
+    assert {row.page_id: row.text for row in got} == want
