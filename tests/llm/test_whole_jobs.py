@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.near_vectors import link_vectors
 from tillroll.llm.token_counts import section_token_counts
 from tillroll.llm.tokens import encode, load_encoding
+from tillroll.workspace import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -53,7 +55,10 @@ def test_pipeline_keeps_clean_documents_and_every_token(spark, tmp_path):
     }
     labels = [(k, 1, int(k >= 60)) for k in [*range(45), *range(60, 90)]]
     folder = corpus(spark, tmp_path, texts, labels, [(1, item), (2, None), (3, "x y")])
+    root = Path(shared_root(spark)) / "tillroll" / spark.sparkContext.applicationId
+    before = set(root.glob("*"))
     packed = corpus_pipeline.run(spark, folder).collect()
+    assert [path.name.split("-")[0] for path in set(root.glob("*")) - before] == ["packing"]
     kept = {row.doc_id for row in packed}
     # Near copies and leaks go. Of a passage or a whole text of one line, the later copy is cut, which may leave nothing.
     assert kept == set(texts) - set(range(60, 100)) - {103, 104}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (state := _state(edges)) != before:
         before = state
-        edges = stored(_to_smallest(_to_smallest(edges, larger=True), larger=False), "links")
+        after = stored(_to_smallest(_to_smallest(edges, larger=True), larger=False), "links")
+        discard(edges)
+        edges = after
     return edges.select("node", F.col("near").alias("component")).unionAll(
         edges.select("near", "near").distinct()
     )
