@@ -8,6 +8,8 @@ the rest is packed into sequences of token ids.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillroll.llm.line_dedup import clean_lines
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.queries import rank_file, read, without_toxic
 from tillroll.llm.set_join import keep_one_each
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import discard, stored_alone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -54,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The packed sequences of the documents table; each stage's result is stored before the next."""
+    """The packed sequences of the documents table.
+
+    Each stage's result is stored before the next stage, and removed after it. Documents
+    with a null or empty text stay and become a lone end token. Repeated documents count as
+    copies of one another. Without labels, no document is toxic; without documents, there
+    are no sequences.
+    """
     rows = read(spark, base_dir, "documents")
-    for name, stage in STAGES:
-        rows = stored(stage(spark, rows, base_dir), name.replace(" ", "-"))
+    for number, (name, stage) in enumerate(STAGES):
+        before, rows = rows, stored_alone(partial(stage, spark, rows, base_dir), name.replace(" ", "-"))
+        if number:
+            discard(before)
     return rows
