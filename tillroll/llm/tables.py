@@ -13,10 +13,10 @@ from tillroll.workspace import run_folder
 _made: ContextVar[dict[str, str]] = ContextVar("made", default={})
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """The same rows, read from a new Parquet folder, so that a lost executor costs no recomputation."""
     path = run_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     _made.get()[path.rsplit("/", 1)[1]] = path
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
