@@ -58,7 +58,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.Array, most_bytes: int = 4_000_000):
+def slices(texts: pa.Array, most_bytes: int = 1_000_000):
     """(first, last) rows of consecutive slices of at most most_bytes, or of one text."""
     sizes = np.cumsum(np.diff(text_bytes(texts)[1]))
     first = 0
