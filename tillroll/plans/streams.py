@@ -159,7 +159,7 @@ def stream_daily_revenue_by_property(
     """Revenue and lines per property and order day, late lines updating their own day."""
     paths = paths or StreamPaths.new(spark, "stream_property_days")
     sales = sales_rows(_lines(spark, base_dir), products(spark, base_dir))
-    totals = UpsertLog(f"{paths.output}/totals", ["property_id", "order_date"])
+    totals = UpsertLog(f"{paths.output}/totals", ["property_id", "order_date"], merge_every=50)
     _run(
         jobs.start_keyed_totals(
             sales,
