@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from tillroll.operators.approx import daily_sketches, distinct_in_period
 from tillroll.operators.clusters import category_counts, category_mix, mix_segments
 from tillroll.operators.star import sales_rows
 from tillroll.plans import insights
@@ -26,6 +29,44 @@ def test_distinct_orders_within_five_percent(spark, medium_dir):
         assert (est[state] == 0) if n == 0 else abs(est[state] - n) <= 0.05 * n
 
 
+def _close(estimate, exact):
+    return abs(estimate - exact) <= 0.05 * exact
+
+
+def test_stored_sketches_answer_for_any_period(spark, medium_dir, scratch):
+    output = f"{scratch}/order_sketches"
+    got = insights.distinct_orders_any_period(spark, medium_dir, output=output).collect()
+    lines = order_lines(spark, medium_dir).join(properties(spark, medium_dir), "property_id", "left")
+    rows = lines.where("order_date is not null").select("property_state", "order_date", "order_id", "property_id").toPandas()
+    rows["month"] = [day.year * 12 + day.month - 1 for day in rows["order_date"]]
+    rows["property_state"] = rows["property_state"].fillna("none")
+
+    expected = {}
+    for end in range(rows["month"].min(), rows["month"].max() + 1):
+        period = rows[(rows["month"] > end - 12) & (rows["month"] <= end)]
+        for state, part in period.groupby("property_state"):
+            expected[state, dt.date(end // 12, end % 12 + 1, 1)] = part["order_id"].nunique(), part["property_id"].nunique()
+    found = {(r.property_state or "none", r.month): (r.est_orders, r.est_properties) for r in got}
+    assert len(found) == len(got) and found.keys() == expected.keys()
+    assert all(_close(*pair) for key in expected for pair in zip(found[key], expected[key], strict=True))
+
+    first, last = dt.date(2015, 11, 17), dt.date(2016, 2, 3)
+    whole = distinct_in_period(spark.read.parquet(output), ["order_id"], first, last).first()[0]
+    within = rows[(rows["order_date"] >= first) & (rows["order_date"] <= last)]
+    assert _close(whole, within["order_id"].nunique())
+
+
+def test_sketches_of_odd_rows(spark):
+    day = dt.date(2016, 1, 31)
+    rows = [("A", day, 1), ("A", day, 1), ("A", day, None), ("A", None, 2), (None, day, 3), ("B", day, None)]
+    sketches = daily_sketches(spark.createDataFrame(rows, "state string, order_date date, order_id long"), "state", ["order_id"])
+    assert {r.state: r.order_id for r in distinct_in_period(sketches, ["order_id"], day, day, "state").collect()} == {
+        "A": 1, "B": 0, None: 1,
+    }
+    before = day - dt.timedelta(1)
+    assert distinct_in_period(sketches, ["order_id"], before, before, "state").count() == 0
+
+
 def test_median_rank_error_is_bounded(spark, medium_dir):
     got = insights.approx_median_line_revenue_by_category(spark, medium_dir).collect()
     t = star_inputs(spark, medium_dir)

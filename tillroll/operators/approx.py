@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import month_start
+
+#: Sketches have 2 ** SKETCH_BITS bytes at most, for a standard error of about 0.8 %.
+SKETCH_BITS = 14
+
 
 def distinct_estimate(lines: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per group.
@@ -18,6 +26,43 @@ def distinct_estimate(lines: DataFrame, group: str, value: str, rsd: float = 0.0
     )
 
 
+def daily_sketches(lines: DataFrame, group: str, values: Sequence[str]) -> DataFrame:
+    """One small sketch of each column's distinct values per order day and group.
+
+    Sketches can be merged, so once stored they answer for any period and any choice of
+    groups without the lines. Lines without an order date are in none.
+    """
+    dated = lines.where("order_date is not null")
+    return dated.groupBy("order_date", group).agg(*(F.hll_sketch_agg(value, SKETCH_BITS).alias(value) for value in values))
+
+
+def distinct_in_period(sketches: DataFrame, values: Sequence[str], first: dt.date, last: dt.date, *groups: str) -> DataFrame:
+    """Estimated distinct values from the first to the last day, for each of the groups or, without any, in all."""
+    days = sketches.where(F.col("order_date").between(F.lit(first), F.lit(last)))
+    return _estimates(_merged(days, values, *groups), values)
+
+
+def distinct_in_trailing_months(
+    sketches: DataFrame, group: str, values: Sequence[str], months: int, last: dt.date
+) -> DataFrame:
+    """Estimated distinct values in the given number of months up to each month, the last day's month being the last.
+
+    A month has a row for every group that had lines in its period.
+    """
+    monthly = _merged(sketches.withColumn("month", month_start(F.col("order_date"))), values, group, "month")
+    newest = F.least(F.add_months("month", months - 1), month_start(F.lit(last)))
+    ends = F.explode(F.sequence("month", newest, F.expr("interval 1 month")))
+    return _estimates(_merged(monthly.select(group, ends.alias("month"), *values), values, group, "month"), values)
+
+
+def _merged(sketches: DataFrame, values: Sequence[str], *groups: str) -> DataFrame:
+    return sketches.groupBy(*groups).agg(*(F.hll_union_agg(value).alias(value) for value in values))
+
+
+def _estimates(sketches: DataFrame, values: Sequence[str]) -> DataFrame:
+    return sketches.withColumns({value: F.hll_sketch_estimate(value) for value in values})
+
+
 def median_estimate(sales: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median per group with rank error at most 1/accuracy of n.
 

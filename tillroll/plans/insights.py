@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
-from tillroll.operators.approx import distinct_estimate, heavy_hitters, median_estimate
+from tillroll.operators.approx import (
+    daily_sketches,
+    distinct_estimate,
+    distinct_in_trailing_months,
+    heavy_hitters,
+    median_estimate,
+)
 from tillroll.operators.clusters import category_counts, category_mix, dominant_category, mix_segments
 from tillroll.operators.levels import level_shifts
 from tillroll.operators.sizing import bounded_broadcast
@@ -28,6 +34,33 @@ def approx_distinct_orders_by_state(spark: SparkSession, base_dir: str) -> DataF
     return distinct_estimate(lines, "property_state", "order_id")
 
 
+def order_sketches(spark: SparkSession, base_dir: str, output: str) -> DataFrame:
+    """Stores sketches of the orders and ordering properties of every order day and property state.
+
+    Read them with operators.approx.distinct_in_period for any period and choice of states.
+    """
+    props = bounded_broadcast(properties(spark, base_dir).select("property_id", "property_state"))
+    lines = order_lines(spark, base_dir).join(props, "property_id", "left")
+    return write_parquet(daily_sketches(lines, "property_state", ["order_id", "property_id"]), output)
+
+
+def distinct_orders_any_period(
+    spark: SparkSession, base_dir: str, months: int = 12, output: str | None = None
+) -> DataFrame:
+    """Estimated distinct orders and ordering properties per state in the 12 months up to each month.
+
+    Distinct counts can't be added up over months, since a property orders in many. The
+    estimates come from stored sketches (see order_sketches), which output keeps for other
+    periods; they are within 5 % of the exact count.
+    """
+    sketches = order_sketches(spark, base_dir, output or run_folder(spark, "order_sketches"))
+    last = sketches.agg(F.max("order_date")).first()[0] or dt.date.today()  # without any, there are no rows
+    found = distinct_in_trailing_months(sketches, "property_state", ["order_id", "property_id"], months, last)
+    return found.select(
+        "property_state", "month", F.col("order_id").alias("est_orders"), F.col("property_id").alias("est_properties")
+    )
+
+
 def approx_median_line_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median line revenue per category, with the exact count n."""
     sales = read_sales(spark, base_dir, with_properties=False)
