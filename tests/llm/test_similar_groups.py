@@ -16,3 +16,16 @@ def test_a_common_phrase_alone_brings_no_sets_together(percent):
     owner, keys = class_keys(sets, percent)
     _, place, holders = np.unique(keys, return_inverse=True, return_counts=True)
     assert len(np.unique(owner[holders[place] > 1])) < 20
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("size", [1, 4, 20, 45, 60, 100, 250, 700])
+def test_sets_that_are_just_similar_share_a_class(percent, size):
+    rng = np.random.default_rng(4)
+    for _ in range(100):
+        union = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        apart = size * (100 - percent) // 100
+        own = rng.permutation(size)[:apart]
+        one, other = np.delete(union, own[: apart // 2]), np.delete(union, own[apart // 2 :])
+        owner, keys = class_keys([one, other], percent)
+        assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
