@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start, utc_date
-from tillroll.operators.sizing import bounded_broadcast, materialize_bounded
+from tillroll.operators.sizing import bounded_broadcast, dealt_evenly, materialize_bounded
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
 
 ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINES_SCHEMA.fields]
@@ -83,7 +83,8 @@ def first_copies(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Line ids delivered on two or more rows, with copy counts and arrival times."""
-    per_load = lines.groupBy("line_id", "loaded_at").agg(F.count(F.lit(1)).alias("_rows"))
+    arrivals = dealt_evenly(lines.select("line_id", "loaded_at"), "line_id")
+    per_load = arrivals.groupBy("line_id", "loaded_at").agg(F.count(F.lit(1)).alias("_rows"))
     per_line = per_load.groupBy("line_id").agg(
         F.sum("_rows").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("_loads"),
