@@ -10,7 +10,7 @@ from tillroll.operators import quality, sizing
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
 
 
-@pytest.mark.parametrize("report", [quality.repeated_lines])
+@pytest.mark.parametrize("report", [quality.repeated_lines, quality.lines_per_order])
 def test_lines_are_dealt_before_they_are_grouped(spark, report):
     lines = spark.createDataFrame([(1, 1, dt.date(2016, 1, 1), 1, 1, 1, dt.datetime(2016, 1, 1))], ORDER_LINES_SCHEMA)
     plan = report(lines)._jdf.queryExecution().executedPlan().toString()

@@ -195,11 +195,10 @@ def arrival_delays(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
 
 def lines_per_order(lines: DataFrame) -> DataFrame:
     """How many orders have each number of distinct lines."""
-    per_order = (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.countDistinct("line_id").alias("lines"))
-    )
+    placed = lines.where(F.col("order_id").isNotNull()).select("order_id", "line_id")
+    # Dealt by both, so that even a very common order id is spread over the tasks.
+    once = dealt_evenly(placed, "order_id", "line_id").distinct()
+    per_order = once.groupBy("order_id").agg(F.count("line_id").alias("lines"))
     return per_order.groupBy(F.col("lines").cast("bigint").alias("lines")).agg(
         F.count(F.lit(1)).alias("orders")
     )
