@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tillroll.operators import quality, sizing
+from tillroll.operators import cube, quality, sizing
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
 
 
@@ -20,3 +23,23 @@ def test_lines_are_dealt_before_they_are_grouped(spark, report):
 def test_tasks_are_bounded_in_rows(spark):
     dealt = sizing.dealt_evenly(spark.range(1000), "id", most=100)
     assert dealt.rdd.getNumPartitions() == 11 and max(map(len, dealt.rdd.glom().collect())) < 150
+
+
+def test_each_level_marks_an_order_once_in_each_of_its_places(spark):
+    columns = list(cube.POOLED_FLAGS)
+    levels = {cube._counter(columns[:n]) for columns, lengths in cube.SORTINGS.items() for n in lengths}
+    assert len(levels) == 16 == sum(map(len, cube.SORTINGS.values()))
+    rng = np.random.default_rng(1)
+    texts = [None, "", "A", "B"]
+    places = {(int(o), int(y) or None, int(m) or None, texts[c], texts[s]) for o, y, m, c, s in rng.integers(0, 4, (150, 5))}
+    places |= {(None, 1, 1, "A", "B"), (None, 2, 1, "A", "B")}
+    types = "order_id long, order_year int, order_month int, product_category string, property_state string"
+    marked = cube._first_of_each(spark.createDataFrame(list(places), types)).collect()
+    for n in range(5):
+        for kept in combinations(range(4), n):
+            level = cube._counter([columns[k] for k in kept])
+            got = Counter()
+            for row in marked:
+                got[tuple(row[columns[k]] for k in kept)] += row[level]
+            orders = {(p[0], tuple(p[1 + k] for k in kept)) for p in places if p[0] is not None}
+            assert +got == Counter(place for _, place in orders)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.measures import MEASURES, measure_aggs
+from tillroll.operators.sizing import TASK_ROWS
 
 # Each column that a figure can be asked for, and the flag that says it is pooled.
 POOLED_FLAGS = {
@@ -18,8 +20,44 @@ POOLED_FLAGS = {
 }
 
 
+#: Sort orders of the four columns, each with the numbers of leading columns it answers for.
+#: Together they have every choice of columns once.
+SORTINGS = {
+    ("order_year", "order_month", "property_state", "product_category"): (0, 1, 2, 3, 4),
+    ("order_month", "property_state", "product_category"): (1, 2, 3),
+    ("property_state", "product_category", "order_year"): (1, 2, 3),
+    ("product_category", "order_year", "order_month"): (1, 2, 3),
+    ("order_year", "property_state"): (2,),
+    ("order_month", "product_category"): (2,),
+}
+
+
+def _counter(kept: Iterable[str]) -> str:
+    """The column that counts orders at the level that keeps these columns."""
+    return "_".join(["orders_by", *(c for c in POOLED_FLAGS if c in kept)])
+
+
+def _first_of_each(places: DataFrame) -> DataFrame:
+    """The places of each order with 1 or 0 per level: whether an order counts there or at an earlier one.
+
+    Places that a level pools follow each other once sorted by what it keeps, so the
+    first of them differs from the place before.
+    """
+    for columns, lengths in SORTINGS.items():
+        one_order = Window.partitionBy("order_id").orderBy(*columns)
+        new = F.lag(F.lit(True)).over(one_order).isNull()
+        flags = {}
+        for n in range(len(columns) + 1):
+            if n:
+                new = new | ~F.col(columns[n - 1]).eqNullSafe(F.lag(columns[n - 1]).over(one_order))
+            if n in lengths:
+                flags[_counter(columns[:n])] = (new & F.col("order_id").isNotNull()).cast("int")
+        places = places.withColumns(flags)
+    return places
+
+
 def _levels() -> Column:
-    """The row's place at each of the sixteen levels, as an array of structs."""
+    """The row's place and orders at each of the sixteen levels, as an array of structs."""
     return F.array(
         *[
             F.struct(
@@ -28,6 +66,7 @@ def _levels() -> Column:
                     for c, pooled in zip(POOLED_FLAGS, choice)
                 ],
                 *[F.lit(pooled).alias(flag) for flag, pooled in zip(POOLED_FLAGS.values(), choice)],
+                F.col(_counter([c for c, pooled in zip(POOLED_FLAGS, choice) if not pooled])).alias("orders"),
             )
             for choice in product([False, True], repeat=len(POOLED_FLAGS))
         ]
@@ -39,10 +78,10 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
     An order counts once in each place where it has lines, so its lines must meet.
     They are first combined per order and place, which leaves even a very common
-    order id few rows, then dealt out by order. From there the sixteen levels are made and
-    combined per order inside each task, and only the cube's own rows are shuffled again.
+    order id few rows, then dealt out by order. There each level marks the places at
+    which it counts the order. Marks add up like revenue does, so the sixteen levels
+    are made from one row per place, however many orders there are.
     """
-    places = [*POOLED_FLAGS, *POOLED_FLAGS.values()]
     per_order = sales.groupBy(
         "order_id",
         F.year("order_date").alias("order_year"),
@@ -50,15 +89,14 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         "product_category",
         "property_state",
     ).agg(*measure_aggs())
-    at_levels = (
-        per_order.repartition("order_id")
-        .select("order_id", *MEASURES, F.inline(_levels()))
-        .groupBy("order_id", *places)
-        .agg(*[F.sum(m).alias(m) for m in MEASURES])
-    )
-    return at_levels.groupBy(*places).agg(
+    tasks = 1 + sales.count() // TASK_ROWS  # so small that each one sorts in memory
+    marked = _first_of_each(per_order.repartition(tasks, "order_id"))
+    counters = [c for c in marked.columns if c.startswith("orders_by")]
+    per_place = marked.groupBy(*POOLED_FLAGS).agg(*[F.sum(m).alias(m) for m in [*MEASURES, *counters]])
+    at_levels = per_place.select(*MEASURES, F.inline(_levels()))
+    return at_levels.groupBy(*POOLED_FLAGS, *POOLED_FLAGS.values()).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.sum("transactions").alias("transactions"),
-        F.count("order_id").alias("orders"),
+        F.sum("orders").alias("orders"),
     )
