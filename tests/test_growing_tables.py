@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillroll.operators import cube, quality, sizing
+from tillroll.operators import cube, quality, sequences, sizing
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
 
 
@@ -43,3 +44,16 @@ def test_each_level_marks_an_order_once_in_each_of_its_places(spark):
                 got[tuple(row[columns[k]] for k in kept)] += row[level]
             orders = {(p[0], tuple(p[1 + k] for k in kept)) for p in places if p[0] is not None}
             assert +got == Counter(place for _, place in orders)
+
+
+def test_pairs_of_names_are_counted_over_all_blocks(monkeypatch):
+    monkeypatch.setattr(sequences, "BLOCK_NAMES", 3)
+    monkeypatch.setattr(sequences, "BLOCK_STEPS", 4)
+    rng = np.random.default_rng(2)
+    sides = [sorted({(int(s), f"name {k}") for s, k in rng.integers(0, (30, 8), (60, 2))}) for _ in range(2)]
+    tables = [pa.table({"step": [s for s, _ in side], "name": [n for _, n in side]}) for side in sides]
+    expected = Counter((a, b) for (s, a), (t, b) in product(*sides) if s == t)
+    got = sequences.count_pairs(*tables).to_pylist()
+    assert {(r["first_product"], r["next_product"]): r["steps_together"] for r in got} == expected
+    assert len(got) == len(expected)
+    assert sequences.count_pairs(tables[0].slice(0, 0), tables[1]).num_rows == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,51 @@ from tillroll.operators.sizing import bounded_broadcast
 from tillroll.workspace import shared_root
 
 
+PAIR = ["first_product", "next_product", "steps_together"]
+#: Names of all steps that one task pairs.
+SHARE_ROWS = 1_000_000
+#: Names, and steps, whose matrices are multiplied at once.
+BLOCK_NAMES, BLOCK_STEPS = 2_048, 4_096
+
+
+def count_pairs(first: pa.Table, following: pa.Table) -> pa.Table:
+    """How many steps each pair of names has together, from (step, name) rows of either side.
+
+    The product of two 0/1 matrices, of steps and names, has the counts of all pairs.
+    So the pairs of single steps, of which large order days have very many, are never rows.
+    """
+    steps = np.intersect1d(first.column(0).to_numpy(), following.column(0).to_numpy())
+    edges = np.arange(BLOCK_STEPS, len(steps), BLOCK_STEPS)
+
+    def blocks(table: pa.Table) -> tuple[pa.Array, list[list[np.ndarray]]]:
+        """The side's names, and for each block of them where its matrix has ones, by block of steps."""
+        names = table.column(1).combine_chunks().dictionary_encode()
+        met = np.isin(table.column(0).to_numpy(), steps)
+        row, column = np.searchsorted(steps, table.column(0).to_numpy()[met]), names.indices.to_numpy()[met]
+        order = np.argsort(row, kind="stable")
+        ones = np.stack([row[order], column[order]])
+        parts = [ones[:, ones[1] // BLOCK_NAMES == k] for k in range(-(-len(names.dictionary) // BLOCK_NAMES))]
+        return names.dictionary, [np.split(part, np.searchsorted(part[0], edges), axis=1) for part in parts]
+
+    def matrix(ones: np.ndarray, width: int) -> np.ndarray:
+        cells = np.zeros((BLOCK_STEPS, width), np.float32)
+        cells[ones[0] % BLOCK_STEPS, ones[1] % BLOCK_NAMES] = 1
+        return cells
+
+    (names_a, blocks_a), (names_b, blocks_b) = blocks(first), blocks(following)
+    found = [pa.table([names_a[:0], names_b[:0], pa.array([], pa.int64())], names=PAIR)]
+    for k, part_a in enumerate(blocks_a):
+        for m, part_b in enumerate(blocks_b):
+            size = min(BLOCK_NAMES, len(names_a) - k * BLOCK_NAMES), min(BLOCK_NAMES, len(names_b) - m * BLOCK_NAMES)
+            together = np.zeros(size, np.int64)
+            for a, b in zip(part_a, part_b, strict=True):
+                together += (matrix(a, size[0]).T @ matrix(b, size[1])).astype(np.int64)
+            i, j = np.nonzero(together)
+            names = names_a.take(pa.array(i + k * BLOCK_NAMES)), names_b.take(pa.array(j + m * BLOCK_NAMES))
+            found.append(pa.table([*names, pa.array(together[i, j])], names=PAIR))
+    return pa.concat_tables(found)
+
+
 def next_order_rules(lines: DataFrame, products: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules 'a product on one order day, another on the next', with support, confidence and lift.
 
@@ -20,24 +67,30 @@ def next_order_rules(lines: DataFrame, products: DataFrame, min_support: float,
     ordered = lines.where("order_date is not null").select("property_id", "order_date", "product_id").distinct()
     days = ordered.select("property_id", "order_date").distinct()
     steps = days.withColumn("next_date", F.lead("order_date").over(Window.partitionBy("property_id").orderBy("order_date")))
-    steps = steps.where("next_date is not null").checkpoint()
+    steps = steps.where("next_date is not null").withColumn("step", F.monotonically_increasing_id()).checkpoint()
     n = steps.count()
     names = bounded_broadcast(products.select("product_id", "product_name").distinct())
     named = ordered.join(names, "product_id").select("property_id", "order_date", "product_name").distinct().checkpoint()
 
-    def side(day: str, name: str) -> DataFrame:
-        """The names of one side of each step that are frequent there, with how many steps have them."""
+    def side(day: str, name: str) -> tuple[DataFrame, DataFrame]:
+        """The names of one side of each step that are frequent there, and how many steps have each."""
         of_steps = named.withColumnsRenamed({"order_date": day, "product_name": name}).join(steps, ["property_id", day])
         counts = of_steps.groupBy(name).agg(F.count("*").alias(f"{name}_steps")).where(F.col(f"{name}_steps") / F.lit(max(n, 1)) >= min_support)
-        return of_steps.join(bounded_broadcast(counts), name)
+        counts = bounded_broadcast(counts.checkpoint())
+        return of_steps.join(counts, name).select("step", name), counts
 
-    first, following = side("order_date", "first_product"), side("next_date", "next_product")
-    pairs = first.join(following.drop("next_date"), ["property_id", "order_date"])
+    (first, first_counts), (following, next_counts) = side("order_date", "first_product"), side("next_date", "next_product")
+    share = F.pmod(F.xxhash64("step"), F.lit(1 + named.count() // SHARE_ROWS)).alias("share")
+    pairs = first.groupBy(share).cogroup(following.groupBy(share)).applyInArrow(
+        count_pairs, "first_product string, next_product string, steps_together long"
+    )
     support = F.col("steps_together") / F.lit(max(n, 1))
     confidence = F.col("steps_together") / F.col("first_product_steps")
     rules = (
-        pairs.groupBy("first_product", "next_product", "first_product_steps", "next_product_steps")
-        .agg(F.count("*").alias("steps_together"))
+        pairs.groupBy("first_product", "next_product")
+        .agg(F.sum("steps_together").alias("steps_together"))
+        .join(first_counts, "first_product")
+        .join(next_counts, "next_product")
         .withColumns({"support": support, "confidence": confidence})
         .withColumn("lift", F.col("confidence") / (F.col("next_product_steps") / F.lit(max(n, 1))))
     )
