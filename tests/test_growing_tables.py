@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
-from tillroll.operators import cube, quality, sequences, sizing
+from tillroll.operators import baskets, cube, quality, sequences, sizing
 from tillroll.sources.tables import ORDER_LINES_SCHEMA
 
 
@@ -26,6 +28,15 @@ def test_tasks_are_bounded_in_rows(spark):
     assert dealt.rdd.getNumPartitions() == 11 and max(map(len, dealt.rdd.glom().collect())) < 150
 
 
+def test_baskets_are_searched_in_bounded_tasks(spark, monkeypatch):
+    seen, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    monkeypatch.setattr(baskets, "dealt_evenly", partial(sizing.dealt_evenly, most=2))
+    rows = spark.createDataFrame([(["Lamp", "Rug"],)] * 9, "names array<string>").coalesce(1)
+    assert {r.orders_together for r in baskets.together_rules(rows, 0.5, 0.5).collect()} == {9}
+    assert seen == [5]
+
+
 def test_each_level_marks_an_order_once_in_each_of_its_places(spark):
     columns = list(cube.POOLED_FLAGS)
     levels = {cube._counter(columns[:n]) for columns, lengths in cube.SORTINGS.items() for n in lengths}

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import bounded_broadcast
+from tillroll.operators.sizing import bounded_broadcast, dealt_evenly
 
 
 def order_baskets(order_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def together_rules(baskets: DataFrame, min_support: float, min_confidence: float
     below = 1 - 1e-9
     model = FPGrowth(
         itemsCol="names", minSupport=min_support * below, minConfidence=min_confidence * below
-    ).fit(baskets)
+    ).fit(dealt_evenly(baskets))
     together = F.round(F.col("support") * n).cast("bigint")
     return (
         model.associationRules.select(
