@@ -229,6 +229,18 @@ def test_first_copies_with_files_of_one_time(spark, folder):
     assert [r.quantity for r in jobs.first_copies(spark, table).collect()] == [1]
 
 
+def test_first_copies_hold_no_seen_lines_in_memory(spark, folder):
+    landing, table = f"{folder}/landing", UpsertLog(f"{folder}/firsts", ["line_id"])
+    for number, day in enumerate((5, 5, 1, 9)):
+        _land(landing, number, [_line(1, _at(day), quantity=day), _line(10 + number, _at(day)), _line(None, _at(3))])
+        query = jobs.start_first_copies(_stream(spark, landing), table, f"{folder}/ck")
+        query.awaitTermination()
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+    log = spark.read.parquet(table.path).where("line_id = 1").collect()
+    assert sorted((r.quantity, r.replaces) for r in log) == [(1, True), (5, False)]
+    assert sorted(r.line_id or 0 for r in jobs.first_copies(spark, table).collect()) == [0, 1, 10, 11, 12, 13]
+
+
 def test_late_bad_lines_are_quarantined(spark, small_dir, folder):
     landing = f"{folder}/landing"
     for number, day in enumerate((20, 1, 10)):

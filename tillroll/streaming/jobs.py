@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators import quality
 from tillroll.operators.measures import measure_aggs
 from tillroll.operators.quality import ORDER_LINE_COLUMNS, with_reasons
+from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS
 from tillroll.operators.star import sales_rows
 from tillroll.streaming.tables import Snapshots, UpsertLog
 
@@ -56,32 +58,30 @@ def start_first_copies(
 ) -> StreamingQuery:
     """Write each line id's earliest copy, across batches and restarts; read with first_copies.
 
-    The state store keeps, per line id, the earliest copy and the times of the
-    batches that brought it, and that brought the first and latest copy. A copy is
-    written when the current batch brought it: for a new id, or, marked as a
-    replacement, when an earlier copy arrives after a later one. So the order in which
-    files are taken doesn't matter. No earlier output is read. A batch run again after
-    a failure has its old time and replaces its own output.
+    The output itself keeps the seen ids, so no task holds them in memory. A batch looks
+    up only its own ids there, and writes a line if its id is new, or, marked as a
+    replacement, if it is an earlier copy than the stored one. So the order in which
+    files are taken doesn't matter. A batch run again after a failure looks at the
+    batches before it and replaces its own output.
     """
-    others = [c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "loaded_at")]
-    seen = (
-        lines.withColumn("_batch_time", F.current_timestamp())
-        .groupBy("line_id")
-        .agg(
-            F.min("_batch_time").alias("_first_seen"),
-            F.max("_batch_time").alias("_last_seen"),
-            # Of equal copies, the one that came first is kept.
-            F.min(F.struct("loaded_at", "_batch_time")).alias("_earliest"),
-            *(F.min_by(c, "loaded_at").alias(c) for c in others),
-        )
-        .withColumn("loaded_at", F.col("_earliest.loaded_at"))
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        brought = batch.where("_earliest._batch_time = _last_seen")
-        output.write(brought.select(*ORDER_LINE_COLUMNS, F.expr("_first_seen <> _last_seen").alias("replaces")), batch_id)
-
-    return _start(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+        firsts, earlier = quality.first_copies(batch.select(*ORDER_LINE_COLUMNS)), output.before(batch.sparkSession, batch_id)
+        if earlier is None:
+            output.write(firsts.withColumn("replaces", F.lit(False)), batch_id)
+            return
+        firsts = firsts.persist()
+        try:
+            ids, same = firsts.select(F.col("line_id").alias("_id")), F.col("line_id").eqNullSafe(F.col("_id"))
+            if firsts.count() <= DEFAULT_BROADCAST_ROWS:
+                ids = F.broadcast(ids)
+            seen = earlier.join(ids, same).groupBy("_id").agg(F.min("loaded_at").alias("_seen"))
+            brought = firsts.join(seen, same, "left").where("_seen is null or loaded_at < _seen")
+            output.write(brought.select(*ORDER_LINE_COLUMNS, F.col("_seen").isNotNull().alias("replaces")), batch_id)
+        finally:
+            firsts.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def first_copies(spark: SparkSession, written: UpsertLog) -> DataFrame:

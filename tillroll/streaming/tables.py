@@ -88,6 +88,12 @@ class UpsertLog:
         if self.merge_every and (batch_id + 1) % self.merge_every == 0:
             self._merge(rows.sparkSession, batch_id)
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows that earlier batches wrote; None before the first."""
+        if self._batches.newest(spark, before=batch_id) is None:
+            return None
+        return self._since(spark, self._merged.newest(spark, before=batch_id)).where(F.col(BATCH) < batch_id)
+
     def _merge(self, spark: SparkSession, batch_id: int) -> None:
         last = self._merged.newest(spark, before=batch_id)
         self._merged.write(self.newest(self._since(spark, last)), batch_id)
