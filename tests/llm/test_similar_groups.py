@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tillroll.llm.set_join import class_keys
+from tillroll.llm.set_join import class_keys, sets_that_meet
 
 
 @pytest.mark.parametrize("percent", [80, 85])
@@ -29,3 +29,14 @@ def test_sets_that_are_just_similar_share_a_class(percent, size):
         one, other = np.delete(union, own[: apart // 2]), np.delete(union, own[apart // 2 :])
         owner, keys = class_keys([one, other], percent)
         assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
+
+
+def test_keys_are_dealt_to_small_tasks_before_they_are_grouped(spark):
+    rows = [(k, [-k - 1, k // 3, 10**6]) for k in range(90)] + [(90, [-91]), (91, []), (92, None)]
+    sets = spark.createDataFrame(rows, "first long, keys array<long>")
+    met = sets_that_meet(sets, most=50)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("\n") if "Exchange" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert set(map(tuple, met.collect())) == {(k, k // 3 * 3) for k in range(90)} | {(k, 0) for k in range(90)}
