@@ -160,3 +160,16 @@ def test_articles_lose_what_only_their_host_repeats(spark, group_pages):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, marked boolean")
     got = extract_main_text(pages, group_pages=group_pages).collect()
     assert {row.page_id: row.text for row in got} == want
+
+
+def test_few_pages_of_a_large_host_show_boilerplate(spark):
+    rng = random.Random(8)
+    notice, menu = words(rng, 20), words(rng, 12)
+    texts = [words(rng, 40) for _ in range(600)]
+    pages = [f"<article>{text}<p>{'' if k % 25 else notice}</article>" for k, text in enumerate(texts[:300])]
+    pages += [f"<div>{'' if k % 100 else menu}</div><p>{text}" for k, text in enumerate(texts[300:])]
+    rows = [(k, "http://large.example/", html) for k, html in enumerate(pages)]
+    rows = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for size in (2_000, 30):
+        got = {row.page_id: row.text for row in extract_main_text(rows, group_pages=size).collect()}
+        assert [got[k] for k in range(600)] == texts
