@@ -6,6 +6,7 @@ import datetime as dt
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import order_baskets, together_rules
 from tillroll.sources.tables import ORDER_LINES_SCHEMA, PRODUCTS_SCHEMA
@@ -47,3 +48,23 @@ def test_rules_equal_counting_every_subset(baskets, support, confidence):
 
 def test_no_orders_give_no_rules(baskets):
     assert together_rules(baskets.limit(0), 0.1, 0.1).collect() == []
+
+
+def test_lines_are_shuffled_once(spark):
+    lines, products = spark.createDataFrame([], ORDER_LINES_SCHEMA), spark.createDataFrame([], PRODUCTS_SCHEMA)
+    plan = order_baskets(lines, products)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_baskets_are_dealt_once_and_sets_are_searched_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def read(names):
+        reads.add(1)
+        return names
+
+    rows = spark.createDataFrame([(["Lamp", "Rug"],)] * 9, "names array<string>")
+    rules = together_rules(rows.select(read.asNondeterministic()("names").alias("names")), 0.5, 0.5)
+    assert {r.orders_together for r in rules.collect()} == {9} == {reads.value}
+    assert "aggregateByKey" not in rules._jdf.queryExecution().toRdd().toDebugString()

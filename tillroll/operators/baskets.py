products_bought_together: deal baskets once and keep the sets found

Symptom: The query read its stored baskets again and again and searched them twice for the same sets of names.
Evidence: FP-growth shuffled the dealt baskets once to count their partitions and once more to use them, and making rules joined the sets found with themselves, which searched twice. Order lines were also shuffled twice on the way to baskets.
Fix: The dealt baskets are kept on disk during the search, the sets found are stored before rules are made from them, and repeated names of an order are dropped by the grouping itself, in one shuffle.
Effect: at 1 GB of input CPU 2827 -> 2342 s, shuffle 4.57 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 3.89 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 470 -> 56 MB; at 6 GB of input CPU 11030 -> 7337 s, shuffle 27.10 -> 17.27 GB, spill 22.00 -> 11.00 GB, read 28.03 -> 23.48 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2206 -> 1461 s, shuffle 4.10 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 3.54 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 470 -> 39 MB.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark import StorageLevel
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import bounded_broadcast, dealt_evenly
+from tillroll.workspace import run_folder
 
 
 def order_baskets(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with the distinct names of its known products.
 
-    Repeated lines go before the join, so an order's basket is bounded by the catalog.
+    Each task drops repeated names before it passes them on, so an order's basket is
+    bounded by the catalog however many lines it has.
     """
     names = bounded_broadcast(
         products.where(F.col("product_name").isNotNull()).select("product_id", "product_name").distinct()
@@ -20,7 +23,6 @@ def order_baskets(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     return (
         order_lines.where(F.col("order_id").isNotNull())
         .select("order_id", "product_id")
-        .distinct()
         .join(names, "product_id")
         .groupBy("order_id")
         .agg(F.collect_set("product_name").alias("names"))
@@ -33,13 +35,19 @@ def together_rules(baskets: DataFrame, min_support: float, min_confidence: float
     FP-growth finds sets of any size. It is asked for slightly less than both
     limits, which are then applied to the exact ratios: inside, it multiplies the
     limit by the number of baskets, and rounding there could lose a rule at the limit.
-    baskets are read several times and should be stored.
+    It goes through the baskets several times, and rules are made from each set and its
+    subsets, so both the dealt baskets and the sets found are kept in place of made again.
+    baskets are also counted and should be stored.
     """
     n = baskets.count()
     below = 1 - 1e-9
-    model = FPGrowth(
+    dealt = dealt_evenly(baskets).persist(StorageLevel.DISK_ONLY)  # memory stays free for the search
+    found = run_folder(baskets.sparkSession, "product_sets")
+    FPGrowth(
         itemsCol="names", minSupport=min_support * below, minConfidence=min_confidence * below
-    ).fit(dealt_evenly(baskets))
+    ).fit(dealt).save(found)
+    dealt.unpersist()
+    model = FPGrowthModel.load(found)
     together = F.round(F.col("support") * n).cast("bigint")
     return (
         model.associationRules.select(
