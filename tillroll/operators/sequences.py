order_sequences: join names to steps once, as numbers

Symptom: The query shuffled several times what it reads and filled the disk with 6.6 million order lines.
Evidence: The names of all order days were shuffled to be joined to steps four times, twice to count them and twice to pair them, and product names went along as text through every exchange.
Fix: Each day's names now meet both of its steps in one join, whose rows are stored as compressed Parquet; a number stands for each name until the rules are ready. Parts of the steps to be paired are dealt to tasks by number, so that shorter rows don't put more of them into one task.
Effect: at 1 GB of input CPU 1193 -> 594 s, shuffle 9.80 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.46 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 4200 -> 1971 s, shuffle 37.90 -> 11.32 GB, spill 0.26 -> 0.01 GB, read 1.65 -> 2.37 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1208 -> 973 MB; with hot keys, at 1 GB of input CPU 1093 -> 500 s, shuffle 7.49 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.41 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 839 -> 638 MB.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import bounded_broadcast
-from tillroll.workspace import shared_root
+from tillroll.sources.files import write_parquet
+from tillroll.workspace import run_folder, shared_root
 
 
 PAIR = ["first_product", "next_product", "steps_together"]
@@ -61,38 +62,63 @@ def next_order_rules(lines: DataFrame, products: DataFrame, min_support: float,
 
     A step is two consecutive order days of a property. A rule can't be more frequent
     than either of its products, so only names that are frequent enough on their own
-    side are paired.
+    side are paired. Until the end, a number stands for each name: most of what tasks
+    exchange are names, and numbers are shorter.
     """
-    shared_root(lines.sparkSession)
-    ordered = lines.where("order_date is not null").select("property_id", "order_date", "product_id").distinct()
-    days = ordered.select("property_id", "order_date").distinct()
-    steps = days.withColumn("next_date", F.lead("order_date").over(Window.partitionBy("property_id").orderBy("order_date")))
+    spark = lines.sparkSession
+    shared_root(spark)
+    day = ["property_id", "order_date"]
+    lines = lines.where("order_date is not null")
+    next_date = F.lead("order_date").over(Window.partitionBy("property_id").orderBy("order_date"))
+    steps = lines.select(*day).distinct().withColumn("next_date", next_date)
     steps = steps.where("next_date is not null").withColumn("step", F.monotonically_increasing_id()).checkpoint()
     n = steps.count()
-    names = bounded_broadcast(products.select("product_id", "product_name").distinct())
-    named = ordered.join(names, "product_id").select("property_id", "order_date", "product_name").distinct().checkpoint()
-
-    def side(day: str, name: str) -> tuple[DataFrame, DataFrame]:
+    numbered = products.select("product_name").distinct().withColumn("product", F.monotonically_increasing_id()).checkpoint()
+    names = bounded_broadcast(products.join(numbered, "product_name").select("product_id", "product").distinct())
+    named = lines.join(names, "product_id").select(*day, "product").distinct()
+
+    # A day is the first of one step and the next of another, so its names meet both steps at once.
+    as_first = steps.select(*day, F.col("step").alias("first"))
+    as_next = steps.select("property_id", F.col("next_date").alias("order_date"), F.col("step").alias("next"))
+    of_steps = named.join(as_first.join(as_next, day, "full"), day).select("product", "first", "next")
+    of_steps = write_parquet(of_steps, run_folder(spark, "names_of_steps"))
+    counts = of_steps.groupBy("product").agg(F.count("first").alias("first"), F.count("next").alias("next"))
+    counts = counts.join(numbered, "product").checkpoint()
+
+    def side(place: str) -> tuple[DataFrame, DataFrame]:
         """The names of one side of each step that are frequent there, and how many steps have each."""
-        of_steps = named.withColumnsRenamed({"order_date": day, "product_name": name}).join(steps, ["property_id", day])
-        counts = of_steps.groupBy(name).agg(F.count("*").alias(f"{name}_steps")).where(F.col(f"{name}_steps") / F.lit(max(n, 1)) >= min_support)
-        counts = bounded_broadcast(counts.checkpoint())
-        return of_steps.join(counts, name).select("step", name), counts
-
-    (first, first_counts), (following, next_counts) = side("order_date", "first_product"), side("next_date", "next_product")
-    share = F.pmod(F.xxhash64("step"), F.lit(1 + named.count() // SHARE_ROWS)).alias("share")
-    pairs = first.groupBy(share).cogroup(following.groupBy(share)).applyInArrow(
-        count_pairs, "first_product string, next_product string, steps_together long"
+        frequent = bounded_broadcast(
+            counts.where(F.col(place) / F.lit(max(n, 1)) >= min_support).select(
+                F.col("product").alias(f"{place}_product"),
+                F.col("product_name").alias(f"{place}_name"),
+                F.col(place).alias(f"{place}_steps"),
+            )
+        )
+        found = of_steps.select(F.col(place).alias("step"), F.col("product").alias(f"{place}_product"))
+        return found.where("step is not null").join(frequent, f"{place}_product").select("step", f"{place}_product"), frequent
+
+    (first, first_counts), (following, next_counts) = side("first"), side("next")
+    n_names = counts.agg(F.sum(F.greatest("first", "next"))).first()[0] or 0
+    shares = 1 + n_names // SHARE_ROWS
+
+    def dealt(rows: DataFrame) -> GroupedData:
+        """The rows by share of the steps, in so many parts that few tasks get two shares."""
+        rows = rows.withColumn("share", F.pmod(F.xxhash64("step"), F.lit(shares)))
+        return rows.repartition(4 * shares, "share").groupBy("share")
+
+    pairs = dealt(first).cogroup(dealt(following)).applyInArrow(
+        count_pairs, "first_product long, next_product long, steps_together long"
     )
     support = F.col("steps_together") / F.lit(max(n, 1))
-    confidence = F.col("steps_together") / F.col("first_product_steps")
+    confidence = F.col("steps_together") / F.col("first_steps")
     rules = (
         pairs.groupBy("first_product", "next_product")
         .agg(F.sum("steps_together").alias("steps_together"))
         .join(first_counts, "first_product")
         .join(next_counts, "next_product")
         .withColumns({"support": support, "confidence": confidence})
-        .withColumn("lift", F.col("confidence") / (F.col("next_product_steps") / F.lit(max(n, 1))))
+        .withColumn("lift", F.col("confidence") / (F.col("next_steps") / F.lit(max(n, 1))))
     )
     kept = (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
-    return rules.where(kept).select("first_product", "next_product", "steps_together", "support", "confidence", "lift")
+    names = F.col("first_name").alias("first_product"), F.col("next_name").alias("next_product")
+    return rules.where(kept).select(*names, "steps_together", "support", "confidence", "lift")
