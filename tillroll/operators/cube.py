dashboard_sales_cube: count orders apart from summing measures

Symptom: The query shuffled nearly four times what it reads.
Evidence: Revenue, quantity and texts of category and state travelled with each order id through two shuffles of 196 and 192 MB, though only the count of distinct orders needs the lines of an order to meet.
Fix: Measures are summed per place directly. For the count, only order ids and places are shuffled, with numbers in place of texts, to tasks of bounded size; their number comes from the summed rows instead of a scan of its own.
Effect: at 1 GB of input CPU 827 -> 606 s, shuffle 4.25 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.77 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 3700 -> 2767 s, shuffle 27.63 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 4.59 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 863 -> 678 s, shuffle 4.24 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.75 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.measures import MEASURES, measure_aggs
-from tillroll.operators.sizing import TASK_ROWS
+from tillroll.operators.sizing import TASK_ROWS, bounded_broadcast
+from tillroll.workspace import shared_root
 
 # Each column that a figure can be asked for, and the flag that says it is pooled.
 POOLED_FLAGS = {
@@ -18,7 +19,7 @@ POOLED_FLAGS = {
     "product_category": "all_categories",
     "property_state": "all_states",
 }
-
+TEXTS = ["product_category", "property_state"]
 
 #: Sort orders of the four columns, each with the numbers of leading columns it answers for.
 #: Together they have every choice of columns once.
@@ -76,27 +77,33 @@ def _levels() -> Column:
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Revenue, quantity, counted lines and exact distinct orders at every level.
 
-    An order counts once in each place where it has lines, so its lines must meet.
-    They are first combined per order and place, which leaves even a very common
-    order id few rows, then dealt out by order. There each level marks the places at
-    which it counts the order. Marks add up like revenue does, so the sixteen levels
-    are made from one row per place, however many orders there are.
+    Measures add up, so they are summed per place and never travel with order ids. An
+    order counts once in each place where it has lines, so its places must meet. Repeated
+    places go first, which leaves even a very common order id few rows, then they are
+    dealt out by order. There each level marks the places at which it counts the order.
+    Marks add up as well, so the sixteen levels are made from few rows per place, however
+    many orders there are. Numbers stand for texts while orders are dealt and sorted.
     """
-    per_order = sales.groupBy(
-        "order_id",
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        "product_category",
-        "property_state",
-    ).agg(*measure_aggs())
-    tasks = 1 + sales.count() // TASK_ROWS  # so small that each one sorts in memory
-    marked = _first_of_each(per_order.repartition(tasks, "order_id"))
-    counters = [c for c in marked.columns if c.startswith("orders_by")]
-    per_place = marked.groupBy(*POOLED_FLAGS).agg(*[F.sum(m).alias(m) for m in [*MEASURES, *counters]])
-    at_levels = per_place.select(*MEASURES, F.inline(_levels()))
+    shared_root(sales.sparkSession)
+    sales = sales.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    measured = sales.groupBy(*POOLED_FLAGS).agg(*measure_aggs(), F.count("*").alias("n_rows")).checkpoint()
+    tasks = 1 + (measured.agg(F.sum("n_rows")).first()[0] or 0) // TASK_ROWS  # so small that each one works in memory
+
+    ordered, numbers = sales.where("order_id is not null"), {}
+    for text in TEXTS:
+        known = measured.select(text).where(F.col(text).isNotNull()).distinct()
+        numbers[text] = bounded_broadcast(known.withColumn(f"{text}_number", F.monotonically_increasing_id()).checkpoint())
+        ordered = ordered.join(numbers[text], text, "left").drop(text).withColumnRenamed(f"{text}_number", text)
+    places = ordered.select("order_id", *POOLED_FLAGS).repartition(tasks, "order_id", *POOLED_FLAGS).distinct()
+    marked = _first_of_each(places.repartition(tasks, "order_id"))
+    counted = marked.groupBy(*POOLED_FLAGS).agg(*[F.sum(c).alias(c) for c in marked.columns if c.startswith("orders_by")])
+    for text in TEXTS:
+        counted = counted.withColumnRenamed(text, f"{text}_number").join(numbers[text], f"{text}_number", "left")
+
+    at_levels = measured.unionByName(counted, allowMissingColumns=True).select(*MEASURES, F.inline(_levels()))
     return at_levels.groupBy(*POOLED_FLAGS, *POOLED_FLAGS.values()).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.sum("transactions").alias("transactions"),
-        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
     )
